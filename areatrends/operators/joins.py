@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor: one row per area is a
+# few hundred thousand at most, far below this.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    big side; a bigger side is returned unmarked and joins by shuffle (and
+    adaptive execution may still pick a broadcast from runtime sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
