@@ -62,32 +62,43 @@ def fetched_captures(captures: DataFrame) -> DataFrame:
     return captures.where(F.col("status") == 200).select("url", "original", "digest", "length")
 
 
-def _earliest_order(*extra: str):
-    """Sort key of the earliest capture: time, url, then 200 first, then status, NULL last."""
-    return F.struct(
+def _earliest_order():
+    """Sort key of the earliest capture: time, url, then 200 first, then status, NULL last.
+
+    NULL when the capture has no capture time, so ``min_by`` skips the row.
+    """
+    key = F.struct(
         F.col("capture_ts").alias("k1"),
         F.col("url").alias("k2"),
         F.when(F.col("status") == 200, 0).otherwise(1).alias("k3"),
         F.col("status").isNull().alias("k4"),
         F.coalesce(F.col("status"), F.lit(0)).alias("k5"),
-        *[F.col(c).alias(f"x_{c}") for c in extra],
     )
+    return F.when(F.col("capture_ts").isNotNull(), key)
 
 
 def earliest_per_digest(timed: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per digest: the earliest capture by ``_earliest_order``.
+    """One row per digest: its earliest capture that has a capture time.
 
     A ``min_by`` aggregate: partial results are combined map-side, so a
     digest that repeats across a third of the archive costs no more than a
-    rare one.
+    rare one.  Rows without a capture time have a NULL ordering, which
+    ``min_by`` skips; digests with no timed capture at all drop out after
+    the aggregate.  (Filtering on the parsed time before the aggregate would
+    make Catalyst inline the URL parsing into the filter several times.)
     """
     best = F.min_by(F.struct(*[F.col(c) for c in payload]), _earliest_order())
-    return timed.groupBy("digest").agg(best.alias("_best")).select("digest", "_best.*")
+    return (
+        timed.groupBy("digest")
+        .agg(best.alias("_best"))
+        .where(F.col("_best").isNotNull())
+        .select("digest", "_best.*")
+    )
 
 
 def unique_captures(captures: DataFrame) -> DataFrame:
     """Earliest capture of each digest among captures that have a capture time."""
-    timed = with_capture_times(captures).where(F.col("capture_ts").isNotNull())
+    timed = with_capture_times(captures)
     payload = ["url", "original", "status", "capture_id", "capture_ts"]
     return earliest_per_digest(timed, payload).select(
         "digest", "url", "original", "status", "capture_id", "capture_ts"

@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areatrends.operators.reports import ReportParse
-
 
 def first_report_per_date(valid_reports: DataFrame) -> DataFrame:
     """``source_url, date, capture_id, candidates``: the earliest valid capture per date."""
@@ -79,16 +77,17 @@ def drop_conflicts(rows: DataFrame) -> DataFrame:
     return rows.join(losers, "capture_id", "left_anti")
 
 
-def accepted_rows(parse: ReportParse, stored: DataFrame) -> DataFrame:
+def accepted_rows(valid_reports: DataFrame, valid_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows a run appends: ``capture_id, source_url, date, zip, cases``.
 
-    Valid reports only; earliest capture per (publisher, date); skipped whole
-    when any listed key is stored; conflicts between new reports resolved in
-    favour of the smaller capture id.
+    ``valid_reports`` (capture_id, source_url, date) and ``valid_rows``
+    (capture_id, source_url, date, zip, cases) describe the run's valid
+    reports.  The earliest capture per (publisher, date) is the candidate; a
+    candidate is skipped whole when any listed key is stored; conflicts
+    between new reports go to the smaller capture id.
     """
-    winners = first_report_per_date(parse.valid_reports())
-    rows = parse.valid_rows()
-    winner_rows = rows.join(winners.select("capture_id"), "capture_id", "left_semi")
+    winners = first_report_per_date(valid_reports)
+    winner_rows = valid_rows.join(winners.select("capture_id"), "capture_id", "left_semi")
     blocked = blocked_by_stored(winner_rows, stored)
     remaining = winner_rows.join(blocked, "capture_id", "left_anti")
     return drop_conflicts(remaining)

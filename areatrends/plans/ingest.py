@@ -1,15 +1,19 @@
 """Ingest runs: landed reports in, validated rows appended to the counts table.
 
-``ingest`` is the one write path.  It validates every report as a whole,
-chooses which reports load (see ``areatrends.operators.ingest``), lands the
-accepted rows in a staging table first (the choice reads the same table it
-appends to), appends them one file per date under a single-writer lock, and
-records each newly rejected report once.  Running it again over the same
-reports appends nothing, because every accepted report's keys are then stored.
-
-The ``(spark, tables_dir)`` jobs below run against a working copy of the
-folder's ``case_counts`` made in the shared checkpoint folder, so input
-tables stay read-only; pass ``table_path`` to ingest into a real table.
+An ingest has two steps.  ``stage_reports`` parses and validates every
+report of a set of landed lines once and writes two small tables to the
+shared checkpoint folder: one verdict per report and the typed rows of the
+valid ones.  ``append_staged`` then chooses which reports load (see
+``areatrends.operators.ingest``), lands the accepted rows in a staging
+table (the choice reads the table it appends to), appends them one file per
+date under a single-writer lock, and records each newly rejected report
+once.  Running it again over the same reports appends nothing, because every
+accepted report's keys are then stored.
+
+The ``(spark, tables_dir)`` jobs below treat the folder's ``case_counts`` as
+a read-only base snapshot and append to their own date-partitioned folder in
+the shared checkpoint folder, so input tables are never written; pass a
+``CountsTable`` to ingest into a real table.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,7 @@ from areatrends.plans.reports import _PARSE_CTES
 from areatrends.session import new_work_dir
 from areatrends.sources import counts as store
 from areatrends.sources import tables
+from areatrends.sources.counts import CountsTable
 
 # Start of the capture window when the table is still empty.
 DEFAULT_START = dt.date(2018, 1, 1)
@@ -40,92 +46,150 @@ BACKFILL_LAG_DAYS = 14
 LATE_AFTER_DAYS = 7
 
 
+def today() -> dt.date:
+    """Today's date in UTC, the default as-of date of a run."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 @dataclass
-class IngestResult:
-    """What one run did: appended rows (with their capture) and new rejects."""
+class StagedReports:
+    """Parsed landed reports, written once to the shared checkpoint folder.
 
-    appended: DataFrame
-    rejects: DataFrame
+    ``reports``: capture_id, source_url, report_date, reason (NULL if valid).
+    ``rows``: capture_id, source_url, date, zip, cases of valid reports.
+    """
 
+    reports: DataFrame
+    rows: DataFrame
+
+    def listed(self, capture_ids: DataFrame | None) -> StagedReports:
+        """The same reports restricted to the given capture ids."""
+        if capture_ids is None:
+            return self
+        ids = capture_ids.select("capture_id").distinct()
+        return StagedReports(
+            self.reports.join(ids, "capture_id", "left_semi"),
+            self.rows.join(ids, "capture_id", "left_semi"),
+        )
 
-def today() -> dt.date:
-    """Today's date in UTC, the default as-of date of a run."""
-    return dt.datetime.now(dt.timezone.utc).date()
+    def valid_reports(self) -> DataFrame:
+        return self.reports.where(F.col("reason").isNull()).select(
+            "capture_id", "source_url", F.col("report_date").alias("date")
+        )
 
+    def rejects(self) -> DataFrame:
+        return self.reports.where(F.col("reason").isNotNull()).select(
+            "capture_id", "source_url", "reason"
+        )
 
-def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> DataFrame:
-    """Append rejects not yet recorded; returns the rows added."""
-    staged_path = new_work_dir(spark, "rejects-staging")
+
+def stage_reports(
+    spark: SparkSession, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS
+) -> StagedReports:
+    """Parse and validate ``lines`` once; write verdicts and valid rows to staging.
+
+    The typed pairs are persisted while both tables are written, so the
+    lines are parsed once; the written tables cut the lineage for every
+    later step, which then survives the loss of an executor without
+    re-parsing.
+    """
+    parse = ReportParse(lines, widths)
+    work = new_work_dir(spark, "reports")
+    typed = parse.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parse.reports().write.parquet(f"{work}/reports")
+        reports = spark.read.parquet(f"{work}/reports")
+        valid_ids = reports.where(F.col("reason").isNull()).select("capture_id")
+        typed.join(valid_ids, "capture_id", "left_semi").select(
+            "capture_id", "source_url", "date", "zip", "cases"
+        ).write.parquet(f"{work}/rows")
+    finally:
+        typed.unpersist()
+    return StagedReports(reports, spark.read.parquet(f"{work}/rows"))
+
+
+def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> None:
+    """Append rejects whose capture is not recorded yet."""
     fresh = rejects
     if store.table_exists(spark, rejects_path):
         seen = spark.read.schema(schemas.REJECTS).parquet(rejects_path).select("capture_id")
         fresh = fresh.join(seen, "capture_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(schemas.REJECTS).parquet(staged_path)
-    staged.write.mode("append").parquet(rejects_path)
-    return staged
+    staged_path = new_work_dir(spark, "rejects-staging")
+    fresh.write.parquet(staged_path)
+    spark.read.schema(schemas.REJECTS).parquet(staged_path).write.mode("append").parquet(
+        rejects_path
+    )
 
 
-def ingest(
+def append_staged(
     spark: SparkSession,
-    lines: DataFrame,
-    table_path: str,
+    staged: StagedReports,
+    table: CountsTable,
     rejects_path: str | None = None,
-    widths: Sequence[int] = DEFAULT_REJECT_WIDTHS,
-) -> IngestResult:
-    """Validate ``lines`` as whole reports and append the accepted rows to the table.
+) -> DataFrame:
+    """Append the accepted rows of staged reports; returns them as read back.
 
-    Returns the appended rows (``capture_id, source_url, date, zip, cases``)
-    read back from the staging table, and the newly recorded rejects.
+    Output columns: capture_id, source_url, date, zip, cases.
     """
-    parse = ReportParse(lines, widths)
-    staging = new_work_dir(spark, "ingest-staging")
-    with store.single_writer(table_path):
-        stored = store.read_counts(spark, table_path)
-        accepted = ingest_ops.accepted_rows(parse, stored)
-        accepted.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging).select(
+    staging = new_work_dir(spark, "append-staging")
+    with store.single_writer(table.path):
+        accepted = ingest_ops.accepted_rows(
+            staged.valid_reports(), staged.rows, table.read(spark)
+        )
+        accepted.write.parquet(staging)
+        appended = spark.read.parquet(staging).select(
             "capture_id", "source_url", "date", "zip", "cases"
         )
-        store.append_rows(staged, table_path)
+        table.append(appended)
     if rejects_path is not None:
-        rejects = _append_new_rejects(spark, parse.rejects(), rejects_path)
-    else:
-        rejects = parse.rejects()
-    return IngestResult(staged, rejects)
+        _append_new_rejects(spark, staged.rejects(), rejects_path)
+    return appended
 
 
-def working_table(
-    spark: SparkSession, tables_dir: str, seed: bool = True, table_path: str | None = None
-) -> str:
-    """Path of the table a job writes: ``table_path``, else a fresh working copy.
+def ingest(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: CountsTable,
+    rejects_path: str | None = None,
+    widths: Sequence[int] = DEFAULT_REJECT_WIDTHS,
+) -> DataFrame:
+    """Validate ``lines`` as whole reports and append the accepted rows to ``table``."""
+    return append_staged(spark, stage_reports(spark, lines, widths), table, rejects_path)
 
-    The copy is created in the shared checkpoint folder and seeded from the
-    folder's ``case_counts`` unless ``seed`` is False.
+
+def working_table(spark: SparkSession, tables_dir: str, seed: bool = True) -> CountsTable:
+    """A fresh appendable table in the shared checkpoint folder.
+
+    With ``seed`` it extends the folder's ``case_counts`` as a read-only base
+    snapshot; otherwise it starts empty.
     """
-    if table_path is not None:
-        return table_path
     path = new_work_dir(spark, "counts") + "/case_counts"
-    store.create_table(spark, path, tables.case_counts(spark, tables_dir) if seed else None)
-    return path
+    base = tables.table_path(tables_dir, "case_counts") if seed else None
+    table = CountsTable(path, base)
+    table.create(spark)
+    return table
+
+
+def _rejects_path(table: CountsTable) -> str:
+    return table.path.rstrip("/") + "_rejects"
 
 
 def ingest_reports(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table: CountsTable | None = None
 ) -> DataFrame:
     """Ingest all landed reports; returns the appended ``date, zip, cases``."""
-    table = working_table(spark, tables_dir, table_path=table_path)
-    result = ingest(spark, tables.report_lines(spark, tables_dir), table, table + "_rejects")
-    return result.appended.select("date", "zip", "cases")
+    table = table or working_table(spark, tables_dir)
+    appended = ingest(spark, tables.report_lines(spark, tables_dir), table, _rejects_path(table))
+    return appended.select("date", "zip", "cases")
 
 
 def atomic_append(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None
+    spark: SparkSession, tables_dir: str, table: CountsTable | None = None
 ) -> DataFrame:
     """Ingest all landed reports; returns the whole table afterwards."""
-    table = working_table(spark, tables_dir, table_path=table_path)
-    ingest(spark, tables.report_lines(spark, tables_dir), table, table + "_rejects")
-    return store.read_counts(spark, table)
+    table = table or working_table(spark, tables_dir)
+    ingest(spark, tables.report_lines(spark, tables_dir), table, _rejects_path(table))
+    return table.read(spark)
 
 
 def late_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +200,9 @@ def late_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     other report apply, so this is a view of the ingest's accepted rows.
     """
     parse = ReportParse(tables.report_lines(spark, tables_dir))
-    accepted = ingest_ops.accepted_rows(parse, tables.case_counts(spark, tables_dir))
+    accepted = ingest_ops.accepted_rows(
+        parse.valid_reports(), parse.valid_rows(), tables.case_counts(spark, tables_dir)
+    )
     lag = F.datediff(capture_day(F.col("capture_id")), F.col("date"))
     return accepted.select(
         "date", "zip", "cases", "capture_id", lag.cast("int").alias("lag_days")
@@ -160,18 +226,18 @@ def backfill_ingest(
     lines = tables.report_lines(spark, tables_dir).where(
         capture_day(F.col("capture_id")) <= F.lit(cutoff)
     )
-    ingest(spark, lines, table, table + "_rejects")
+    ingest(spark, lines, table, _rejects_path(table))
     store.export_seed_csv(
-        store.read_counts(spark, table), export_path or new_work_dir(spark, "seed") + "/seed"
+        table.read(spark), export_path or new_work_dir(spark, "seed") + "/seed"
     )
-    return store.read_counts(spark, table)
+    return table.read(spark)
 
 
 def single_day_replay(
     spark: SparkSession,
     tables_dir: str,
     day: dt.date | None = None,
-    table_path: str | None = None,
+    table: CountsTable | None = None,
 ) -> DataFrame:
     """Reprocess the reports captured on ``day`` (default: the latest capture day).
 
@@ -183,19 +249,17 @@ def single_day_replay(
     if day is None:
         day = lines.agg(F.max(capture_day(F.col("capture_id")))).first()[0]
     todays = lines.where(capture_day(F.col("capture_id")) == F.lit(day))
-    parse = ReportParse(todays)
-    rows = parse.valid_rows()
-    table = working_table(spark, tables_dir, table_path=table_path)
+    staged = stage_reports(spark, todays)
+    table = table or working_table(spark, tables_dir)
     staging = new_work_dir(spark, "replay-staging")
-    with store.single_writer(table):
-        stored = store.read_counts(spark, table)
-        keys = ingest_ops.stored_keys_on_dates(stored, rows)
-        first = rows.join(keys, ["date", "zip"], "left_anti").groupBy("date", "zip").agg(
+    with store.single_writer(table.path):
+        keys = ingest_ops.stored_keys_on_dates(table.read(spark), staged.rows)
+        first = staged.rows.join(keys, ["date", "zip"], "left_anti").groupBy("date", "zip").agg(
             F.min_by("cases", "capture_id").alias("cases")
         )
-        first.write.mode("overwrite").parquet(staging)
-        store.append_rows(spark.read.parquet(staging), table)
-    return rows.select("capture_id", "source_url", "date", "zip", "cases")
+        first.write.parquet(staging)
+        table.append(spark.read.parquet(staging))
+    return staged.rows.select("capture_id", "source_url", "date", "zip", "cases")
 
 
 def ingest_window(
@@ -203,19 +267,16 @@ def ingest_window(
     tables_dir: str,
     as_of: dt.date | None = None,
     backfill: bool = False,
-    table_path: str | None = None,
 ) -> DataFrame:
     """The capture-date range of a run: high-water mark (or 2018-01-01) to as-of.
 
     In backfill mode the range ends 14 days before the as-of date.
     """
-    counts = (
-        store.read_counts(spark, table_path) if table_path else tables.case_counts(spark, tables_dir)
-    )
-    return window_of(counts, as_of or today(), backfill)
+    return window_of(tables.case_counts(spark, tables_dir), as_of or today(), backfill)
 
 
 def window_of(counts: DataFrame, as_of: dt.date, backfill: bool) -> DataFrame:
+    """One row: from_date, to_date and both as yyyyMMdd text."""
     to_date = as_of - dt.timedelta(days=BACKFILL_LAG_DAYS) if backfill else as_of
     frm = F.coalesce(F.max("date"), F.lit(DEFAULT_START))
     return counts.agg(frm.alias("from_date")).select(
@@ -226,24 +287,16 @@ def window_of(counts: DataFrame, as_of: dt.date, backfill: bool) -> DataFrame:
     )
 
 
-def _run_listed(
+def _fetch_list(
     spark: SparkSession,
-    tables_dir: str,
-    table: str,
+    captures: DataFrame,
     source: str,
     lo: dt.date,
     hi: dt.date,
     cap: int | None,
     backfill: bool,
-) -> IngestResult:
-    """One run: the capped fetch list of ``source`` over ``[lo, hi]``, then ingest."""
-    fetch = capture_ops.capture_fetch_list(
-        tables.archive_captures(spark, tables_dir), source, lo, hi, cap, backfill
-    )
-    listed = tables.report_lines(spark, tables_dir).join(
-        fetch.select("capture_id").distinct(), "capture_id", "left_semi"
-    )
-    return ingest(spark, listed, table, table + "_rejects")
+) -> DataFrame:
+    return capture_ops.capture_fetch_list(captures, source, lo, hi, cap, backfill)
 
 
 def daily_ingest_run(
@@ -253,25 +306,30 @@ def daily_ingest_run(
     as_of: dt.date | None = None,
     backfill: bool = False,
     seed_only: bool = False,
-    table_path: str | None = None,
+    table: CountsTable | None = None,
 ) -> DataFrame:
     """The scheduled daily job: window from the high-water mark, capped fetch list, ingest.
 
-    Creates and seeds the table first when it is absent (not seeding in
-    backfill mode); with ``seed_only`` it stops there.  Returns the appended
-    ``date, zip, cases``.
+    Creates the table first when it is absent (seeded from the folder's
+    ``case_counts`` unless in backfill mode); with ``seed_only`` it stops
+    there.  Only the landed reports on the fetch list are read.  Returns the
+    appended ``date, zip, cases``.
     """
     as_of = as_of or today()
-    table = working_table(spark, tables_dir, seed=not backfill, table_path=table_path)
+    table = table or working_table(spark, tables_dir, seed=not backfill)
     if seed_only:
         return spark.createDataFrame([], schemas.COUNTS)
-    window = window_of(store.read_counts(spark, table), as_of, backfill).first()
+    window = window_of(table.read(spark), as_of, backfill).first()
     cap = None if backfill else capture_ops.DEFAULT_CAP
-    result = _run_listed(
-        spark, tables_dir, table, _source(spark, tables_dir, source),
+    fetch = _fetch_list(
+        spark, tables.archive_captures(spark, tables_dir), _source(spark, tables_dir, source),
         window["from_date"], window["to_date"], cap, backfill,
     )
-    return result.appended.select("date", "zip", "cases")
+    listed = tables.report_lines(spark, tables_dir).join(
+        fetch.select("capture_id").distinct(), "capture_id", "left_semi"
+    )
+    appended = ingest(spark, listed, table, _rejects_path(table))
+    return appended.select("date", "zip", "cases")
 
 
 def catch_up_ingest(
@@ -280,30 +338,38 @@ def catch_up_ingest(
     source: str | None = None,
     as_of: dt.date | None = None,
     cap: int = capture_ops.DEFAULT_CAP,
-    table_path: str | None = None,
+    table: CountsTable | None = None,
 ) -> DataFrame:
     """Repeat capped daily runs from the stored high-water mark until one appends nothing.
 
-    Each run is a full distributed ingest; the loop on the driver only
-    carries the high-water mark from one run to the next.  Returns every
-    row appended over all runs.
+    The landed reports are parsed and validated once and the report URL's
+    timed captures are staged once; each run then only builds its capped
+    fetch list, picks the listed reports that load and appends them.  The
+    loop on the driver carries nothing but the high-water mark.  Returns
+    every row appended over all runs.
     """
     as_of = as_of or today()
     src = _source(spark, tables_dir, source)
-    table = working_table(spark, tables_dir, table_path=table_path)
-    appended: list[DataFrame] = []
+    table = table or working_table(spark, tables_dir)
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
+    captures_path = new_work_dir(spark, "source-captures")
+    capture_ops.captures_in_window(
+        tables.archive_captures(spark, tables_dir), src, None, as_of
+    ).write.parquet(captures_path)
+    captures = spark.read.parquet(captures_path)
+    runs: list[DataFrame] = []
     while True:
-        mark = store.read_counts(spark, table).agg(F.max("date")).first()[0]
+        mark = table.read(spark).agg(F.max("date")).first()[0]
         lo = mark if mark is not None else DEFAULT_START
-        result = _run_listed(spark, tables_dir, table, src, lo, as_of, cap, False)
-        rows = result.appended.select("date", "zip", "cases")
-        if rows.limit(1).count() == 0:
+        fetch = _fetch_list(spark, captures, src, lo, as_of, cap, False)
+        appended = append_staged(spark, staged.listed(fetch), table, _rejects_path(table))
+        if appended.limit(1).count() == 0:
             break
-        appended.append(rows)
-    if not appended:
+        runs.append(appended.select("date", "zip", "cases"))
+    if not runs:
         return spark.createDataFrame([], schemas.COUNTS)
-    out = appended[0]
-    for more in appended[1:]:
+    out = runs[0]
+    for more in runs[1:]:
         out = out.unionByName(more)
     return out
 

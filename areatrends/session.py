@@ -9,7 +9,6 @@ folder, because there the driver's disk is the only disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,9 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder path under the shared checkpoint folder."""
+    """A fresh, uniquely named path under the shared checkpoint folder.
+
+    Nothing is created; the first writer to the path creates it.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"

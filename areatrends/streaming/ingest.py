@@ -17,21 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatrends.plans.ingest import ingest
+from areatrends.sources.counts import CountsTable
 from areatrends.sources.reports import landed_file_stream, lines_from_files
 
 DEFAULT_MAX_FILES_PER_TRIGGER = 20
 
 
-def ingest_batch(
-    spark: SparkSession, source_url: str, table_path: str, rejects_path: str
-):
+def ingest_batch(spark: SparkSession, source_url: str, table: CountsTable, rejects_path: str):
     """The ``foreachBatch`` function that ingests one micro-batch of report files."""
 
     def run(files: DataFrame, batch_id: int) -> None:
         lines = lines_from_files(files).withColumn("source_url", F.lit(source_url))
         lines = lines.persist()
         try:
-            ingest(spark, lines, table_path, rejects_path)
+            ingest(spark, lines, table, rejects_path)
         finally:
             lines.unpersist()
 
@@ -42,7 +41,7 @@ def incremental_ingest(
     spark: SparkSession,
     landing_dir: str,
     source_url: str,
-    table_path: str,
+    table: CountsTable,
     checkpoint_dir: str,
     rejects_path: str | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
@@ -56,7 +55,7 @@ def incremental_ingest(
     files = landed_file_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         files.writeStream.foreachBatch(
-            ingest_batch(spark, source_url, table_path, rejects_path or table_path + "_rejects")
+            ingest_batch(spark, source_url, table, rejects_path or table.path + "_rejects")
         )
         .option("checkpointLocation", checkpoint_dir)
     )
