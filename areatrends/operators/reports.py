@@ -63,16 +63,22 @@ def _kept_positions(header_cells: Column) -> Column:
 def parse_lines(lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS) -> DataFrame:
     """Every line with its cells and its report's header facts.
 
-    Adds: cells, header_line_no, header_width (raw cell count of the header
-    line), layout_flag, clean_cells (cells without dropped positions) and
+    Replaces ``header_text`` with ``report_date`` and adds: cells,
+    header_line_no, header_width (raw cell count of the header line),
+    layout_flag, clean_cells (cells without dropped positions) and
     clean_width (cell count of the cleaned header).
     """
     per_report = Window.partitionBy("capture_id")
     line_no = F.col("line_no")
     primary = F.min(F.when(F.col("line").contains(HEADER_MARKER), line_no)).over(per_report)
     fallback = F.min(F.when(F.col("line").contains(HEADER_FALLBACK_MARKER), line_no)).over(per_report)
-    df = lines.withColumn("cells", split_cells(F.col("line"))).withColumn(
-        "header_line_no", F.coalesce(primary, fallback)
+    # The report date is read from the page text before the lines are
+    # distributed by capture, so only the date, not the text, is shuffled.
+    df = (
+        lines.withColumn("report_date", report_date(F.col("header_text")))
+        .drop("header_text")
+        .withColumn("cells", split_cells(F.col("line")))
+        .withColumn("header_line_no", F.coalesce(primary, fallback))
     )
     df = df.withColumn(
         "header_cells",
@@ -129,19 +135,21 @@ def column_cleanup(parsed: DataFrame) -> DataFrame:
 
 def report_dates(lines: DataFrame) -> DataFrame:
     """``capture_id, report_date`` from the first page text of each report."""
-    return lines.groupBy("capture_id").agg(F.first("header_text").alias("header_text")).select(
-        "capture_id", report_date(F.col("header_text")).alias("report_date")
-    )
+    dated = lines.select("capture_id", report_date(F.col("header_text")).alias("report_date"))
+    return dated.groupBy("capture_id").agg(F.first("report_date").alias("report_date"))
 
 
-def stack_column_pairs(parsed: DataFrame) -> DataFrame:
+def stack_column_pairs(parsed: DataFrame, keep_lines_without_pairs: bool = False) -> DataFrame:
     """One row per ZIP/count pair of each data line.
 
     With ``w`` cells in the cleaned header, pairs ``k = 0 .. w//2 - 1`` take
     cells ``2k`` and ``2k + 1`` (NULL where the line is shorter).  Carries
-    ``source_url`` and ``header_text`` along for the typing step.
+    ``source_url`` and ``report_date`` along for the typing step.  With
+    ``keep_lines_without_pairs`` every line of ``parsed`` stays, with NULL
+    pair columns where it yields no pair, so per-report facts of lines and
+    pairs can be aggregated in one pass.
     """
-    data = parsed.where(
+    is_data = (
         F.col("header_line_no").isNotNull()
         & ~F.col("layout_flag")
         & (F.col("line_no") > F.col("header_line_no"))
@@ -156,10 +164,14 @@ def stack_column_pairs(parsed: DataFrame) -> DataFrame:
             F.get(cells, k * 2 + 1).alias("count_text"),
         ),
     )
-    return data.select(
-        "capture_id", "source_url", "header_text", "line_no",
-        F.inline(F.when(n_pairs >= 1, pair_structs)),
-    )
+    pairs = F.when(n_pairs >= 1, pair_structs)
+    keep = ["capture_id", "source_url", "report_date", "line_no"]
+    if keep_lines_without_pairs:
+        extra = ["header_line_no", "layout_flag"]
+        return parsed.select(
+            *keep, *extra, F.inline_outer(F.when(is_data, pairs))
+        )
+    return parsed.where(is_data).select(*keep, F.inline(pairs))
 
 
 def valid_zip_rows(pairs: DataFrame) -> DataFrame:
@@ -182,7 +194,7 @@ def typed_report_rows(valid: DataFrame) -> DataFrame:
         "source_url",
         "line_no",
         "pair_no",
-        report_date(F.col("header_text")).alias("date"),
+        F.col("report_date").alias("date"),
         zip_code.alias("zip"),
         cases.alias("cases"),
         (zip_code.isNotNull() & cases.isNotNull()).alias("ok"),
@@ -199,48 +211,79 @@ def duplicate_keys(typed: DataFrame) -> DataFrame:
     )
 
 
+def _typed_columns(df: DataFrame) -> DataFrame:
+    """Add ``valid`` (ZIP cell starts with a digit), ``zip``, ``cases`` and ``ok``."""
+    zip_code = parse_zip(F.col("zip_text"))
+    cases = parse_count(clean_count(F.col("count_text")))
+    return (
+        df.withColumn("valid", starts_with_digit(F.col("zip_text")))
+        .withColumn("zip", zip_code)
+        .withColumn("cases", cases)
+        .withColumn("ok", zip_code.isNotNull() & cases.isNotNull())
+    )
+
+
+def with_verdicts(pair_rows: DataFrame) -> DataFrame:
+    """Give every pair row its report's ``reason`` (NULL when the report is valid).
+
+    All checks are window aggregates over the report (and over the report's
+    ZIPs for duplicates), so they reuse the distribution by ``capture_id``
+    instead of joining per-report aggregates back.
+    """
+    per_report = Window.partitionBy("capture_id")
+    valid = F.col("valid")
+    valid_zip = F.when(valid & F.col("zip").isNotNull(), F.col("zip"))
+    df = pair_rows.withColumn("_vz", valid_zip).withColumn(
+        "_dup",
+        F.when(
+            F.col("_vz").isNotNull(),
+            F.count(F.lit(1)).over(Window.partitionBy("capture_id", "_vz")) > 1,
+        ),
+    )
+    n_valid = F.count(F.when(valid, F.lit(1))).over(per_report)
+    all_ok = F.bool_and(F.when(valid, F.col("ok"))).over(per_report)
+    has_dup = F.max("_dup").over(per_report)
+    reason = (
+        F.when(F.col("header_line_no").isNull(), F.lit("no_header"))
+        .when(F.col("layout_flag"), F.lit("layout"))
+        .when(F.col("report_date").isNull(), F.lit("bad_date"))
+        .when(n_valid == 0, F.lit("empty"))
+        .when(~all_ok, F.lit("bad_value"))
+        .when(F.coalesce(has_dup, F.lit(False)), F.lit("duplicate_key"))
+    )
+    return df.withColumn("reason", reason).drop("_vz", "_dup")
+
+
 class ReportParse:
     """All intermediate tables of parsing one set of report lines.
 
-    Built lazily from the lines; each attribute is a DataFrame that shares
-    the single ``capture_id`` distribution of ``parsed``.
+    Built lazily from the lines.  Every table derives from ``checked``: one
+    row per ZIP/count pair (or per line without pairs) carrying its report's
+    verdict, computed after a single distribution of the lines by
+    ``capture_id``.  Persist ``checked`` to reuse one parse for several
+    outputs.
     """
 
     def __init__(self, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS):
         self.lines = lines
         self.widths = tuple(widths)
         self.parsed = parse_lines(lines, self.widths)
-        self.pairs = stack_column_pairs(self.parsed)
+        self.checked = with_verdicts(
+            _typed_columns(stack_column_pairs(self.parsed, keep_lines_without_pairs=True))
+        )
+        self.pairs = self.checked.where(F.col("pair_no").isNotNull()).select(
+            "capture_id", "source_url", "report_date", "line_no", "pair_no",
+            "zip_text", "count_text",
+        )
         self.valid = valid_zip_rows(self.pairs)
         self.typed = typed_report_rows(self.valid)
 
     def reports(self) -> DataFrame:
         """One row per capture: capture_id, source_url, report_date, reason (NULL if valid)."""
-        caps = self.parsed.groupBy("capture_id").agg(
+        return self.checked.groupBy("capture_id").agg(
             F.first("source_url").alias("source_url"),
-            F.first("header_text").alias("header_text"),
-            F.max("header_line_no").alias("header_line_no"),
-            F.max(F.col("layout_flag").cast("int")).alias("layout_flag"),
-        )
-        stats = self.typed.groupBy("capture_id").agg(
-            F.count(F.lit(1)).alias("n_valid"),
-            F.bool_and("ok").alias("all_ok"),
-        )
-        dups = duplicate_keys(self.typed).groupBy("capture_id").agg(
-            F.lit(True).alias("has_duplicate")
-        )
-        joined = caps.join(stats, "capture_id", "left").join(dups, "capture_id", "left")
-        rdate = report_date(F.col("header_text"))
-        reason = (
-            F.when(F.col("header_line_no").isNull(), F.lit("no_header"))
-            .when(F.col("layout_flag") == 1, F.lit("layout"))
-            .when(rdate.isNull(), F.lit("bad_date"))
-            .when(F.coalesce(F.col("n_valid"), F.lit(0)) == 0, F.lit("empty"))
-            .when(~F.col("all_ok"), F.lit("bad_value"))
-            .when(F.coalesce(F.col("has_duplicate"), F.lit(False)), F.lit("duplicate_key"))
-        )
-        return joined.select(
-            "capture_id", "source_url", rdate.alias("report_date"), reason.alias("reason")
+            F.first("report_date").alias("report_date"),
+            F.first("reason").alias("reason"),
         )
 
     def rejects(self) -> DataFrame:
@@ -257,6 +300,6 @@ class ReportParse:
 
     def valid_rows(self) -> DataFrame:
         """Typed rows of valid reports: capture_id, source_url, date, zip, cases."""
-        return self.typed.join(
-            self.valid_reports().select("capture_id"), "capture_id", "left_semi"
-        ).select("capture_id", "source_url", "date", "zip", "cases")
+        return self.checked.where(F.col("reason").isNull() & F.col("valid")).select(
+            "capture_id", "source_url", F.col("report_date").alias("date"), "zip", "cases"
+        )

@@ -63,7 +63,7 @@ class StagedReports:
     rows: DataFrame
 
     def listed(self, capture_ids: DataFrame | None) -> StagedReports:
-        """The same reports restricted to the given capture ids."""
+        """The same reports restricted to the capture ids of a DataFrame."""
         if capture_ids is None:
             return self
         ids = capture_ids.select("capture_id").distinct()
@@ -72,6 +72,15 @@ class StagedReports:
             self.rows.join(ids, "capture_id", "left_semi"),
         )
 
+    def listed_ids(self, capture_ids: Sequence[str]) -> StagedReports:
+        """The same reports restricted to a short, bounded list of capture ids.
+
+        The list becomes a literal filter that the Parquet scan of the staged
+        tables evaluates; use ``listed`` for lists without a size bound.
+        """
+        cond = F.col("capture_id").isin(list(capture_ids)) if capture_ids else F.lit(False)
+        return StagedReports(self.reports.where(cond), self.rows.where(cond))
+
     def valid_reports(self) -> DataFrame:
         return self.reports.where(F.col("reason").isNull()).select(
             "capture_id", "source_url", F.col("report_date").alias("date")
@@ -88,24 +97,22 @@ def stage_reports(
 ) -> StagedReports:
     """Parse and validate ``lines`` once; write verdicts and valid rows to staging.
 
-    The typed pairs are persisted while both tables are written, so the
+    The checked pairs are persisted while both tables are written, so the
     lines are parsed once; the written tables cut the lineage for every
     later step, which then survives the loss of an executor without
     re-parsing.
     """
     parse = ReportParse(lines, widths)
     work = new_work_dir(spark, "reports")
-    typed = parse.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = parse.checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parse.reports().write.parquet(f"{work}/reports")
-        reports = spark.read.parquet(f"{work}/reports")
-        valid_ids = reports.where(F.col("reason").isNull()).select("capture_id")
-        typed.join(valid_ids, "capture_id", "left_semi").select(
-            "capture_id", "source_url", "date", "zip", "cases"
-        ).write.parquet(f"{work}/rows")
+        parse.valid_rows().write.parquet(f"{work}/rows")
     finally:
-        typed.unpersist()
-    return StagedReports(reports, spark.read.parquet(f"{work}/rows"))
+        checked.unpersist()
+    return StagedReports(
+        spark.read.parquet(f"{work}/reports"), spark.read.parquet(f"{work}/rows")
+    )
 
 
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> None:
@@ -126,15 +133,18 @@ def append_staged(
     staged: StagedReports,
     table: CountsTable,
     rejects_path: str | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Append the accepted rows of staged reports; returns them as read back.
 
-    Output columns: capture_id, source_url, date, zip, cases.
+    Output columns: capture_id, source_url, date, zip, cases.  ``stored``
+    may stand in for the table's current rows when the caller already holds
+    them (it must equal the table); by default the table is read.
     """
     staging = new_work_dir(spark, "append-staging")
     with store.single_writer(table.path):
         accepted = ingest_ops.accepted_rows(
-            staged.valid_reports(), staged.rows, table.read(spark)
+            staged.valid_reports(), staged.rows, stored if stored is not None else table.read(spark)
         )
         accepted.write.parquet(staging)
         appended = spark.read.parquet(staging).select(
@@ -358,14 +368,28 @@ def catch_up_ingest(
     ).write.parquet(captures_path)
     captures = spark.read.parquet(captures_path)
     runs: list[DataFrame] = []
+    # The table changes only through this loop's appends (single writer), so
+    # it is listed once; its rows are then that snapshot plus each run's
+    # appended rows, and the mark advances with each run's appended dates.
+    stored = table.read(spark)
+    mark = stored.agg(F.max("date")).first()[0]
     while True:
-        mark = table.read(spark).agg(F.max("date")).first()[0]
         lo = mark if mark is not None else DEFAULT_START
         fetch = _fetch_list(spark, captures, src, lo, as_of, cap, False)
-        appended = append_staged(spark, staged.listed(fetch), table, _rejects_path(table))
-        if appended.limit(1).count() == 0:
+        # At most ``cap`` captures: a bounded list, fetched to filter the staged reports.
+        ids = [row.capture_id for row in fetch.select("capture_id").collect()]
+        if not ids:
+            break
+        appended = append_staged(
+            spark, staged.listed_ids(ids), table, _rejects_path(table), stored=stored
+        )
+        n, newest = appended.agg(F.count(F.lit(1)), F.max("date")).first()
+        if n == 0:
             break
-        runs.append(appended.select("date", "zip", "cases"))
+        mark = newest if mark is None else max(mark, newest)
+        rows = appended.select("date", "zip", "cases")
+        stored = stored.unionByName(rows)
+        runs.append(rows)
     if not runs:
         return spark.createDataFrame([], schemas.COUNTS)
     out = runs[0]
