@@ -317,6 +317,7 @@ def daily_ingest_run(
     backfill: bool = False,
     seed_only: bool = False,
     table: CountsTable | None = None,
+    cap: int = capture_ops.DEFAULT_CAP,
 ) -> DataFrame:
     """The scheduled daily job: window from the high-water mark, capped fetch list, ingest.
 
@@ -330,10 +331,9 @@ def daily_ingest_run(
     if seed_only:
         return spark.createDataFrame([], schemas.COUNTS)
     window = window_of(table.read(spark), as_of, backfill).first()
-    cap = None if backfill else capture_ops.DEFAULT_CAP
     fetch = _fetch_list(
         spark, tables.archive_captures(spark, tables_dir), _source(spark, tables_dir, source),
-        window["from_date"], window["to_date"], cap, backfill,
+        window["from_date"], window["to_date"], None if backfill else cap, backfill,
     )
     listed = tables.report_lines(spark, tables_dir).join(
         fetch.select("capture_id").distinct(), "capture_id", "left_semi"
