@@ -20,9 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +28,10 @@ from areatrends import schemas
 from areatrends.functions.captures import capture_day
 from areatrends.operators import captures as capture_ops
 from areatrends.operators import ingest as ingest_ops
-from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS, ReportParse
+from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS
 from areatrends.plans.captures import REPORT_URL_FETCH_LIST_SQL, _source
 from areatrends.plans.reports import _PARSE_CTES
+from areatrends.plans.staging import StagedReports, stage_reports
 from areatrends.session import new_work_dir
 from areatrends.sources import counts as store
 from areatrends.sources import tables
@@ -51,70 +50,6 @@ def today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-@dataclass
-class StagedReports:
-    """Parsed landed reports, written once to the shared checkpoint folder.
-
-    ``reports``: capture_id, source_url, report_date, reason (NULL if valid).
-    ``rows``: capture_id, source_url, date, zip, cases of valid reports.
-    """
-
-    reports: DataFrame
-    rows: DataFrame
-
-    def listed(self, capture_ids: DataFrame | None) -> StagedReports:
-        """The same reports restricted to the capture ids of a DataFrame."""
-        if capture_ids is None:
-            return self
-        ids = capture_ids.select("capture_id").distinct()
-        return StagedReports(
-            self.reports.join(ids, "capture_id", "left_semi"),
-            self.rows.join(ids, "capture_id", "left_semi"),
-        )
-
-    def listed_ids(self, capture_ids: Sequence[str]) -> StagedReports:
-        """The same reports restricted to a short, bounded list of capture ids.
-
-        The list becomes a literal filter that the Parquet scan of the staged
-        tables evaluates; use ``listed`` for lists without a size bound.
-        """
-        cond = F.col("capture_id").isin(list(capture_ids)) if capture_ids else F.lit(False)
-        return StagedReports(self.reports.where(cond), self.rows.where(cond))
-
-    def valid_reports(self) -> DataFrame:
-        return self.reports.where(F.col("reason").isNull()).select(
-            "capture_id", "source_url", F.col("report_date").alias("date")
-        )
-
-    def rejects(self) -> DataFrame:
-        return self.reports.where(F.col("reason").isNotNull()).select(
-            "capture_id", "source_url", "reason"
-        )
-
-
-def stage_reports(
-    spark: SparkSession, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS
-) -> StagedReports:
-    """Parse and validate ``lines`` once; write verdicts and valid rows to staging.
-
-    The checked pairs are persisted while both tables are written, so the
-    lines are parsed once; the written tables cut the lineage for every
-    later step, which then survives the loss of an executor without
-    re-parsing.
-    """
-    parse = ReportParse(lines, widths)
-    work = new_work_dir(spark, "reports")
-    checked = parse.checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parse.reports().write.parquet(f"{work}/reports")
-        parse.valid_rows().write.parquet(f"{work}/rows")
-    finally:
-        checked.unpersist()
-    return StagedReports(
-        spark.read.parquet(f"{work}/reports"), spark.read.parquet(f"{work}/rows")
-    )
-
-
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> None:
     """Append rejects whose capture is not recorded yet."""
     fresh = rejects
@@ -208,10 +143,12 @@ def late_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     A report is late when captured ``LATE_AFTER_DAYS`` or more after its
     report date.  Nothing is dropped for lateness: the same rules as any
     other report apply, so this is a view of the ingest's accepted rows.
+    The reports are parsed once into staging tables, which every later step
+    reads.
     """
-    parse = ReportParse(tables.report_lines(spark, tables_dir))
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
     accepted = ingest_ops.accepted_rows(
-        parse.valid_reports(), parse.valid_rows(), tables.case_counts(spark, tables_dir)
+        staged.valid_reports(), staged.rows, tables.case_counts(spark, tables_dir)
     )
     lag = F.datediff(capture_day(F.col("capture_id")), F.col("date"))
     return accepted.select(

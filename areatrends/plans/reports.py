@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areatrends.operators import audit
 from areatrends.operators import ingest as ingest_ops
 from areatrends.operators import reports as ops
+from areatrends.plans.staging import stage_reports
 from areatrends.sources import tables
 
 
@@ -83,9 +84,9 @@ def first_report_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_dates_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning reports whose listed (date, zip) keys are not stored yet."""
-    parse = _parse(spark, tables_dir)
-    winners = ingest_ops.first_report_per_date(parse.valid_reports())
-    rows = parse.valid_rows().join(winners.select("capture_id"), "capture_id", "left_semi")
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
+    winners = ingest_ops.first_report_per_date(staged.valid_reports())
+    rows = staged.rows.join(winners.select("capture_id"), "capture_id", "left_semi")
     return ingest_ops.new_dates_only(winners, rows, tables.case_counts(spark, tables_dir))
 
 

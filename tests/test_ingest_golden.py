@@ -12,6 +12,7 @@ from helpers import REPORT_URL, as_set, counts_df, lines_df
 
 from areatrends.operators.reports import ReportParse
 from areatrends.plans import ingest
+from areatrends.plans.staging import stage_reports
 from areatrends.session import new_work_dir
 from areatrends.sources.counts import CountsTable
 
@@ -158,7 +159,7 @@ def test_single_writer_lock_rejects_a_second_writer(spark):
 
 def test_staged_reports_match_the_parse(spark):
     lines = lines_df(spark, {"20200608020000": (HEADER, BASE), "20200608030000": (HEADER, BASE[:2])})
-    staged = ingest.stage_reports(spark, lines)
+    staged = stage_reports(spark, lines)
     assert as_set(staged.rejects(), "capture_id", "reason") == {("20200608030000", "empty")}
     assert as_set(staged.rows, "date", "zip", "cases") == EXPECTED
     assert as_set(staged.listed_ids([]).rows, "zip") == set()
