@@ -11,6 +11,7 @@ from areatrends.operators import rates as rate_ops
 from areatrends.operators import series
 from areatrends.operators import trends as ops
 from areatrends.plans.rates import RATES_CTES, population, rates, weekly
+from areatrends.session import new_work_dir
 
 
 def series_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,16 +41,37 @@ def approx_weekly_quantile_bands(
     return ops.approx_weekly_quantile_bands(ops.weekly_gap_fill(rates(spark, tables_dir)), rank_error)
 
 
-def _trend(spark: SparkSession, tables_dir: str, cleaned: DataFrame) -> DataFrame:
+def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back."""
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _staged_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Weekly cases, population per ZIP and cleaned rates, each computed once.
+
+    The trend needs the weekly aggregate in several branches (uncleaned
+    totals, inactive ZIPs, the cleaned series); staging it means the fact
+    table is scanned and aggregated once.  Both staged tables hold one row
+    per week and ZIP at most.
+    """
+    weekly_once = _staged(spark, weekly(spark, tables_dir), "weekly-cases")
+    pop = population(spark, tables_dir)
+    cleaned = _staged(spark, rate_ops.weekly_rates(weekly_once, pop), "weekly-rates")
+    return weekly_once, pop, cleaned
+
+
+def _trend(weekly_once: DataFrame, pop: DataFrame, cleaned: DataFrame) -> DataFrame:
     filled = ops.weekly_gap_fill(cleaned)
-    covered = rate_ops.covered_population(cleaned, population(spark, tables_dir))
-    overall = rate_ops.overall_weekly_rate(series.weekly_totals(weekly(spark, tables_dir)), covered)
+    covered = rate_ops.covered_population(cleaned, pop)
+    overall = rate_ops.overall_weekly_rate(series.weekly_totals(weekly_once), covered)
     return ops.weekly_trend(ops.weekly_quantile_bands(filled), overall)
 
 
 def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week: q10, q25, pooled rate, q75, q90 over all ZIPs."""
-    return _trend(spark, tables_dir, rates(spark, tables_dir))
+    return _trend(*_staged_inputs(spark, tables_dir))
 
 
 def _default_zips(cleaned: DataFrame) -> list[int]:
@@ -71,10 +93,10 @@ def zip_trend_with_bands(
     spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | None = None
 ) -> DataFrame:
     """Chosen ZIPs' series beside the all-ZIP bands; by default the smallest selectable ZIP."""
-    cleaned = rates(spark, tables_dir)
+    weekly_once, pop, cleaned = _staged_inputs(spark, tables_dir)
     chosen = _default_zips(cleaned) if zips is None else zips
     selected = ops.selected_zip_series(ops.weekly_gap_fill(cleaned), chosen)
-    return ops.zip_trend_with_bands(selected, _trend(spark, tables_dir, cleaned))
+    return ops.zip_trend_with_bands(selected, _trend(weekly_once, pop, cleaned))
 
 
 # Reference SQL (DuckDB), job defaults as in ``RATES_CTES``.
