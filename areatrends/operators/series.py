@@ -114,3 +114,26 @@ def missing_report_dates(counts: DataFrame) -> DataFrame:
     return days.select(
         "date", weekday_number(F.col("date")).alias("dow"), "prev_date", "next_date"
     )
+
+
+def revision_audit(counts: DataFrame) -> DataFrame:
+    """Running totals that fall from one stored value of a ZIP to its next.
+
+    ``zip, prev_date, prev_cases, date, cases, drop`` for each consecutive
+    pair of non-NULL totals of a ZIP (ordered by date) where the total went
+    down, i.e. the publisher revised earlier counts.  The window is per ZIP,
+    which holds at most one row per stored date.
+    """
+    known = counts.where(F.col("cases").isNotNull())
+    per_zip = Window.partitionBy("zip").orderBy("date")
+    paired = known.select(
+        "zip",
+        F.lag("date").over(per_zip).alias("prev_date"),
+        F.lag("cases").over(per_zip).alias("prev_cases"),
+        "date",
+        "cases",
+    )
+    return paired.where(F.col("cases") < F.col("prev_cases")).select(
+        "zip", "prev_date", "prev_cases", "date", "cases",
+        (F.col("prev_cases") - F.col("cases")).alias("drop"),
+    )

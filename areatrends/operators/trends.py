@@ -129,3 +129,20 @@ def zip_trend_with_bands(selected: DataFrame, trend: DataFrame) -> DataFrame:
     return selected.join(trend, "week", "left").select(
         "week", "zip", "cases_per_100k", "q10", "q25", "overall_per_100k", "q75", "q90"
     )
+
+
+def weekly_zip_ranks(filled: DataFrame) -> DataFrame:
+    """Each ZIP's place among the week's gap-filled rates.
+
+    ``week, zip, cases_per_100k, rank, percent_rank``: rank 1 is the highest
+    rate of the week (ties share a rank); percent_rank runs from 0 (highest)
+    to 1 (lowest).  ZIPs with a NULL rate are left out.  The window is per
+    week, which holds at most one row per area.
+    """
+    per_week = Window.partitionBy("week").orderBy(F.col("cases_per_100k").desc())
+    rated = filled.where(F.col("cases_per_100k").isNotNull())
+    return rated.select(
+        "week", "zip", "cases_per_100k",
+        F.rank().over(per_week).cast("int").alias("rank"),
+        F.percent_rank().over(per_week).alias("percent_rank"),
+    )

@@ -89,6 +89,11 @@ def missing_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.missing_report_dates(_counts(spark, tables_dir))
 
 
+def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored running totals that fall from one date to a ZIP's next stored date."""
+    return ops.revision_audit(_counts(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the input tables, with the jobs' default parameters.
 
 STORED_ROWS_SQL = "SELECT date, zip, cases FROM case_counts"
@@ -143,3 +148,13 @@ SELECT c.date, CAST(dayofweek(c.date) AS INTEGER) AS dow,
 FROM cal c
 WHERE c.date NOT IN (SELECT date FROM d)
 """
+
+FALLING_TOTALS_SQL = """
+WITH k AS (
+  SELECT zip, lag(date) OVER w AS prev_date, lag(cases) OVER w AS prev_cases, date, cases
+  FROM case_counts WHERE cases IS NOT NULL
+  WINDOW w AS (PARTITION BY zip ORDER BY date)
+)
+SELECT zip, prev_date, prev_cases, date, cases, prev_cases - cases AS drop
+FROM k WHERE cases < prev_cases
+"""

@@ -41,6 +41,11 @@ def approx_weekly_quantile_bands(
     return ops.approx_weekly_quantile_bands(ops.weekly_gap_fill(rates(spark, tables_dir)), rank_error)
 
 
+def weekly_zip_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ZIP's rank among the week's gap-filled rates per 100,000."""
+    return ops.weekly_zip_ranks(ops.weekly_gap_fill(rates(spark, tables_dir)))
+
+
 def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back."""
     path = new_work_dir(spark, purpose)
@@ -146,3 +151,9 @@ FIRST_ZIP_SERIES_WITH_BANDS_SQL = f"""WITH {TREND_CTES}
 SELECT f.week, f.zip, f.cases_per_100k, t.q10, t.q25, t.overall_per_100k, t.q75, t.q90
 FROM filled f LEFT JOIN trend t USING (week)
 WHERE f.zip IN (SELECT zip FROM chosen)"""
+
+WEEKLY_ZIP_RANKS_SQL = f"""WITH {TREND_CTES}
+SELECT week, zip, cases_per_100k,
+       CAST(rank() OVER (PARTITION BY week ORDER BY cases_per_100k DESC) AS INTEGER) AS rank,
+       percent_rank() OVER (PARTITION BY week ORDER BY cases_per_100k DESC) AS percent_rank
+FROM filled WHERE cases_per_100k IS NOT NULL"""

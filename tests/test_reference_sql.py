@@ -80,6 +80,8 @@ CASES = {
     "single_day_replay": (ingest.single_day_replay, ingest.LATEST_DAY_REPLAY_SQL),
     "daily_ingest_run": (ingest.daily_ingest_run, ingest.DAILY_RUN_APPENDED_SQL),
     "snapshot_export": (ingest.snapshot_export, series.STORED_ROWS_SQL),
+    "revision_audit": (series.revision_audit, series.FALLING_TOTALS_SQL),
+    "weekly_zip_ranks": (trends.weekly_zip_ranks, trends.WEEKLY_ZIP_RANKS_SQL),
 }
 
 

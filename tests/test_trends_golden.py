@@ -148,3 +148,14 @@ def test_empty_table_gives_empty_snapshot_and_null_mark(spark):
     assert series.high_water_mark(empty).first().latest_date is None
     top = choropleth.snapshot_max(series.latest_snapshot(empty)).first()
     assert top.date is None and top.max_cases is None
+
+
+def test_revision_audit_and_weekly_ranks(counts, population):
+    drops = series.revision_audit(counts)
+    assert as_set(drops, "zip", "prev_date", "date", "drop") == {
+        (92102, D(2020, 6, 15), D(2020, 6, 16), 2.0)
+    }
+    filled = trends.weekly_gap_fill(rates.weekly_rates(series.weekly_cases_by_zip(counts), population))
+    ranks = as_set(trends.weekly_zip_ranks(filled), "week", "zip", "rank", "percent_rank")
+    assert (W2, 92103, 1, 0.0) in ranks and (W2, 92102, 3, 1.0) in ranks
+    assert {(w, z, r) for w, z, r, _ in ranks if w == W3} == {(W3, 92101, 1), (W3, 92102, 1), (W3, 92103, 3)}
