@@ -1,10 +1,13 @@
 """Parse and validate landed reports, line by line, all captures at once.
 
-A report is every line of one ``capture_id``.  Everything per report is
-computed in one distribution of the lines by ``capture_id``: the header line,
-its cells and the columns to drop come from window aggregates over that
-partitioning, and the per-report checks are aggregates that reuse it, so the
-whole validation shuffles the lines once.
+A report is every line of one ``capture_id``.  Per-report facts are
+aggregates with map-side partial aggregation, never windows over a report:
+the header line is a ``min_by`` over (marker priority, line number), the
+checks are counts and ``bool_and`` per report, duplicate ZIPs a count per
+(report, ZIP).  These one-row-per-report tables are small and are joined
+back to the lines, so a report holding a large share of all lines is split
+across tasks like any other data, and the lines themselves need not be
+shuffled when the per-report table is broadcast.
 
 Steps, in the order a report goes through them:
 
@@ -25,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areatrends.functions.reports import (
@@ -60,46 +63,67 @@ def _kept_positions(header_cells: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS) -> DataFrame:
-    """Every line with its cells and its report's header facts.
+def _marker_priority(line: Column) -> Column:
+    """0 for a line with the primary header marker, 1 for the fallback, else NULL."""
+    return F.when(line.contains(HEADER_MARKER), F.lit(0)).when(
+        line.contains(HEADER_FALLBACK_MARKER), F.lit(1)
+    )
+
+
+def report_headers(lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS) -> DataFrame:
+    """One row per report: where its table header is and which columns to keep.
 
-    Replaces ``header_text`` with ``report_date`` and adds: cells,
-    header_line_no, header_width (raw cell count of the header line),
-    layout_flag, clean_cells (cells without dropped positions) and
-    clean_width (cell count of the cleaned header).
+    Columns: capture_id, source_url, report_date, header_line_no,
+    header_width (raw cell count of the header line, row-number column
+    included), layout_flag, keep (per header position: False for the
+    row-number column and rate columns) and clean_width (cells kept).
+    The header line is found by one aggregate with partial aggregation; the
+    page text travels at most once per task and report before the date is
+    read from it.
     """
-    per_report = Window.partitionBy("capture_id")
-    line_no = F.col("line_no")
-    primary = F.min(F.when(F.col("line").contains(HEADER_MARKER), line_no)).over(per_report)
-    fallback = F.min(F.when(F.col("line").contains(HEADER_FALLBACK_MARKER), line_no)).over(per_report)
-    # The report date is read from the page text before the lines are
-    # distributed by capture, so only the date, not the text, is shuffled.
-    df = (
-        lines.withColumn("report_date", report_date(F.col("header_text")))
-        .drop("header_text")
-        .withColumn("cells", split_cells(F.col("line")))
-        .withColumn("header_line_no", F.coalesce(primary, fallback))
+    priority = _marker_priority(F.col("line"))
+    header = F.min_by(
+        F.struct(F.col("line_no").alias("line_no"), F.col("line").alias("line")),
+        F.when(priority.isNotNull(), F.struct(priority.alias("p"), F.col("line_no").alias("n"))),
     )
-    df = df.withColumn(
-        "header_cells",
-        F.first(F.when(line_no == F.col("header_line_no"), F.col("cells")), ignorenulls=True)
-        .over(per_report),
+    per_report = lines.groupBy("capture_id").agg(
+        F.min("source_url").alias("source_url"),
+        F.min("header_text").alias("header_text"),
+        header.alias("_header"),
     )
-    keep = _kept_positions(F.col("header_cells"))
-    return (
-        df.withColumn("header_width", F.size("header_cells"))
-        .withColumn("header_width", F.when(F.col("header_cells").isNotNull(), F.col("header_width")))
-        .withColumn("layout_flag", F.coalesce(F.col("header_width").isin(list(widths)), F.lit(False)))
-        .withColumn("_keep", keep)
-        .withColumn(
-            "clean_cells",
-            F.filter(F.col("cells"), lambda c, i: F.coalesce(F.get(F.col("_keep"), i), F.lit(True))),
-        )
-        .withColumn(
-            "clean_width",
-            F.size(F.filter(F.col("_keep"), lambda k: k)),
-        )
-        .drop("_keep", "header_cells")
+    cells = split_cells(F.col("_header.line"))
+    keep = _kept_positions(cells)
+    has_header = F.col("_header").isNotNull()
+    width = F.when(has_header, F.size(cells))
+    return per_report.select(
+        "capture_id",
+        "source_url",
+        report_date(F.col("header_text")).alias("report_date"),
+        F.col("_header.line_no").alias("header_line_no"),
+        width.alias("header_width"),
+        F.coalesce(width.isin(list(widths)), F.lit(False)).alias("layout_flag"),
+        F.when(has_header, keep).alias("keep"),
+        F.when(has_header, F.size(F.filter(keep, lambda k: k))).alias("clean_width"),
+    )
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line with its cells and its report's header facts.
+
+    ``headers`` is ``report_headers`` of the same lines.  Output: capture_id,
+    source_url, report_date, line_no, line, cells, header_line_no,
+    header_width, layout_flag, clean_cells (cells without dropped positions)
+    and clean_width.
+    """
+    joined = lines.select("capture_id", "line_no", "line").join(headers, "capture_id", "left")
+    cells = split_cells(F.col("line"))
+    return joined.select(
+        "capture_id", "source_url", "report_date", "line_no", "line",
+        cells.alias("cells"),
+        "header_line_no", "header_width", "layout_flag",
+        F.filter(cells, lambda c, i: F.coalesce(F.get(F.col("keep"), i), F.lit(True)))
+        .alias("clean_cells"),
+        "clean_width",
     )
 
 
@@ -116,11 +140,8 @@ def header_locate(lines: DataFrame) -> DataFrame:
 
 def layout_reject(lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS) -> DataFrame:
     """``capture_id, source_url, width`` of reports whose header width is in ``widths``."""
-    parsed = parse_lines(lines, widths)
-    return (
-        parsed.where(F.col("line_no") == F.col("header_line_no"))
-        .where(F.col("layout_flag"))
-        .select("capture_id", "source_url", F.col("header_width").alias("width"))
+    return report_headers(lines, widths).where(F.col("layout_flag")).select(
+        "capture_id", "source_url", F.col("header_width").alias("width")
     )
 
 
@@ -139,15 +160,12 @@ def report_dates(lines: DataFrame) -> DataFrame:
     return dated.groupBy("capture_id").agg(F.first("report_date").alias("report_date"))
 
 
-def stack_column_pairs(parsed: DataFrame, keep_lines_without_pairs: bool = False) -> DataFrame:
+def stack_column_pairs(parsed: DataFrame) -> DataFrame:
     """One row per ZIP/count pair of each data line.
 
     With ``w`` cells in the cleaned header, pairs ``k = 0 .. w//2 - 1`` take
     cells ``2k`` and ``2k + 1`` (NULL where the line is shorter).  Carries
-    ``source_url`` and ``report_date`` along for the typing step.  With
-    ``keep_lines_without_pairs`` every line of ``parsed`` stays, with NULL
-    pair columns where it yields no pair, so per-report facts of lines and
-    pairs can be aggregated in one pass.
+    ``source_url`` and ``report_date`` along for the typing step.
     """
     is_data = (
         F.col("header_line_no").isNotNull()
@@ -164,14 +182,10 @@ def stack_column_pairs(parsed: DataFrame, keep_lines_without_pairs: bool = False
             F.get(cells, k * 2 + 1).alias("count_text"),
         ),
     )
-    pairs = F.when(n_pairs >= 1, pair_structs)
-    keep = ["capture_id", "source_url", "report_date", "line_no"]
-    if keep_lines_without_pairs:
-        extra = ["header_line_no", "layout_flag"]
-        return parsed.select(
-            *keep, *extra, F.inline_outer(F.when(is_data, pairs))
-        )
-    return parsed.where(is_data).select(*keep, F.inline(pairs))
+    return parsed.where(is_data).select(
+        "capture_id", "source_url", "report_date", "line_no",
+        F.inline(F.when(n_pairs >= 1, pair_structs)),
+    )
 
 
 def valid_zip_rows(pairs: DataFrame) -> DataFrame:
@@ -211,80 +225,59 @@ def duplicate_keys(typed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_columns(df: DataFrame) -> DataFrame:
-    """Add ``valid`` (ZIP cell starts with a digit), ``zip``, ``cases`` and ``ok``."""
-    zip_code = parse_zip(F.col("zip_text"))
-    cases = parse_count(clean_count(F.col("count_text")))
-    return (
-        df.withColumn("valid", starts_with_digit(F.col("zip_text")))
-        .withColumn("zip", zip_code)
-        .withColumn("cases", cases)
-        .withColumn("ok", zip_code.isNotNull() & cases.isNotNull())
-    )
-
+def report_verdicts(headers: DataFrame, typed: DataFrame) -> DataFrame:
+    """``capture_id, source_url, report_date, reason`` for every report.
 
-def with_verdicts(pair_rows: DataFrame) -> DataFrame:
-    """Give every pair row its report's ``reason`` (NULL when the report is valid).
-
-    All checks are window aggregates over the report (and over the report's
-    ZIPs for duplicates), so they reuse the distribution by ``capture_id``
-    instead of joining per-report aggregates back.
+    ``reason`` is the first failing check (NULL for a valid report): no
+    header, a misaligned layout, no report date, no ZIP rows, a value that
+    does not parse, a ZIP listed twice.  The row checks are aggregates with
+    partial aggregation per report and per (report, ZIP), joined to the one
+    row per report of ``headers``.
     """
-    per_report = Window.partitionBy("capture_id")
-    valid = F.col("valid")
-    valid_zip = F.when(valid & F.col("zip").isNotNull(), F.col("zip"))
-    df = pair_rows.withColumn("_vz", valid_zip).withColumn(
-        "_dup",
-        F.when(
-            F.col("_vz").isNotNull(),
-            F.count(F.lit(1)).over(Window.partitionBy("capture_id", "_vz")) > 1,
-        ),
+    stats = typed.groupBy("capture_id").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.bool_and("ok").alias("all_ok"),
     )
-    n_valid = F.count(F.when(valid, F.lit(1))).over(per_report)
-    all_ok = F.bool_and(F.when(valid, F.col("ok"))).over(per_report)
-    has_dup = F.max("_dup").over(per_report)
+    repeated = duplicate_keys(typed).select("capture_id").distinct().withColumn(
+        "has_duplicate", F.lit(True)
+    )
+    joined = headers.join(stats, "capture_id", "left").join(repeated, "capture_id", "left")
     reason = (
         F.when(F.col("header_line_no").isNull(), F.lit("no_header"))
         .when(F.col("layout_flag"), F.lit("layout"))
         .when(F.col("report_date").isNull(), F.lit("bad_date"))
-        .when(n_valid == 0, F.lit("empty"))
-        .when(~all_ok, F.lit("bad_value"))
-        .when(F.coalesce(has_dup, F.lit(False)), F.lit("duplicate_key"))
+        .when(F.coalesce(F.col("n_valid"), F.lit(0)) == 0, F.lit("empty"))
+        .when(~F.col("all_ok"), F.lit("bad_value"))
+        .when(F.coalesce(F.col("has_duplicate"), F.lit(False)), F.lit("duplicate_key"))
     )
-    return df.withColumn("reason", reason).drop("_vz", "_dup")
+    return joined.select("capture_id", "source_url", "report_date", reason.alias("reason"))
 
 
 class ReportParse:
     """All intermediate tables of parsing one set of report lines.
 
-    Built lazily from the lines.  Every table derives from ``checked``: one
-    row per ZIP/count pair (or per line without pairs) carrying its report's
-    verdict, computed after a single distribution of the lines by
-    ``capture_id``.  Persist ``checked`` to reuse one parse for several
-    outputs.
+    Built lazily from the lines.  ``headers`` has one row per report; pass a
+    staged copy of it (see ``areatrends.plans.staging``) to let Spark
+    broadcast it by its real size.
     """
 
-    def __init__(self, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS):
+    def __init__(
+        self,
+        lines: DataFrame,
+        widths: Sequence[int] = DEFAULT_REJECT_WIDTHS,
+        headers: DataFrame | None = None,
+    ):
         self.lines = lines
         self.widths = tuple(widths)
-        self.parsed = parse_lines(lines, self.widths)
-        self.checked = with_verdicts(
-            _typed_columns(stack_column_pairs(self.parsed, keep_lines_without_pairs=True))
-        )
-        self.pairs = self.checked.where(F.col("pair_no").isNotNull()).select(
-            "capture_id", "source_url", "report_date", "line_no", "pair_no",
-            "zip_text", "count_text",
-        )
+        self.headers = headers if headers is not None else report_headers(lines, self.widths)
+        self.parsed = parse_lines(lines, self.headers)
+        self.pairs = stack_column_pairs(self.parsed)
         self.valid = valid_zip_rows(self.pairs)
         self.typed = typed_report_rows(self.valid)
 
     def reports(self) -> DataFrame:
         """One row per capture: capture_id, source_url, report_date, reason (NULL if valid)."""
-        return self.checked.groupBy("capture_id").agg(
-            F.first("source_url").alias("source_url"),
-            F.first("report_date").alias("report_date"),
-            F.first("reason").alias("reason"),
-        )
+        return report_verdicts(self.headers, self.typed)
 
     def rejects(self) -> DataFrame:
         """``capture_id, source_url, reason`` of every invalid report."""
@@ -300,6 +293,6 @@ class ReportParse:
 
     def valid_rows(self) -> DataFrame:
         """Typed rows of valid reports: capture_id, source_url, date, zip, cases."""
-        return self.checked.where(F.col("reason").isNull() & F.col("valid")).select(
-            "capture_id", "source_url", F.col("report_date").alias("date"), "zip", "cases"
-        )
+        return self.typed.join(
+            self.valid_reports().select("capture_id"), "capture_id", "left_semi"
+        ).select("capture_id", "source_url", "date", "zip", "cases")

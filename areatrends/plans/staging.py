@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS, ReportParse
+from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS, ReportParse, report_headers
 from areatrends.session import new_work_dir
 
 
@@ -63,21 +63,27 @@ class StagedReports:
 def stage_reports(
     spark: SparkSession, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS
 ) -> StagedReports:
-    """Parse and validate ``lines`` once; write verdicts and valid rows to staging.
-
-    The checked pairs are persisted while both tables are written, so the
-    lines are parsed once; the written tables cut the lineage for every
-    later step, which then survives the loss of an executor without
-    re-parsing.
+    """Parse and validate ``lines``; write verdicts and valid rows to staging.
+
+    First the one-row-per-report header table is written; read back, its
+    real size lets Spark broadcast it to the lines, which are then parsed
+    without being shuffled.  The typed pairs are persisted while the
+    verdicts and the valid rows are written, so the lines are read twice in
+    all.  The written tables cut the lineage for every later step, which
+    then survives the loss of an executor without re-parsing.
     """
-    parse = ReportParse(lines, widths)
     work = new_work_dir(spark, "reports")
-    checked = parse.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    report_headers(lines, widths).write.parquet(f"{work}/headers")
+    headers = spark.read.parquet(f"{work}/headers")
+    parse = ReportParse(lines, widths, headers=headers)
+    typed = parse.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parse.reports().write.parquet(f"{work}/reports")
-        parse.valid_rows().write.parquet(f"{work}/rows")
+        reports = spark.read.parquet(f"{work}/reports")
+        valid_ids = reports.where(F.col("reason").isNull()).select("capture_id")
+        typed.join(valid_ids, "capture_id", "left_semi").select(
+            "capture_id", "source_url", "date", "zip", "cases"
+        ).write.parquet(f"{work}/rows")
     finally:
-        checked.unpersist()
-    return StagedReports(
-        spark.read.parquet(f"{work}/reports"), spark.read.parquet(f"{work}/rows")
-    )
+        typed.unpersist()
+    return StagedReports(reports, spark.read.parquet(f"{work}/rows"))

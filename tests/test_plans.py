@@ -41,13 +41,12 @@ def test_report_url_filter_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<url:string,original:string,mime:string,status:int,digest:string,length:bigint>" in plan
 
 
-def test_report_validation_shuffles_lines_once(spark, sf001):
+def test_report_validation_uses_partial_aggregates_not_report_windows(spark, sf001):
     parse = ReportParse(tables.report_lines(spark, sf001))
+    tree = plan_text(parse.reports()).split("\n\n")[0]
+    assert "Window" not in tree
     plan = plan_text(parse.reports())
-    tree = plan.split("\n\n")[0]
-    assert tree.count("Exchange") == 1
-    exchange = plan.split(") Exchange\n")[1].split("\n\n")[0]
-    assert "capture_id" in exchange and "header_text" not in exchange
+    assert "partial_min_by" in plan and "partial_count" in plan
 
 
 def test_flagship_plan_has_no_python_evaluation(spark, sf001):
