@@ -51,16 +51,17 @@ def today() -> dt.date:
 
 
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> None:
-    """Append rejects whose capture is not recorded yet."""
+    """Append rejects whose capture is not recorded yet.
+
+    The recorded captures are listed when the plan is built and the new
+    files are published only when the append commits, so reading and
+    appending the same log in one job is safe.
+    """
     fresh = rejects
     if store.table_exists(spark, rejects_path):
         seen = spark.read.schema(schemas.REJECTS).parquet(rejects_path).select("capture_id")
         fresh = fresh.join(seen, "capture_id", "left_anti")
-    staged_path = new_work_dir(spark, "rejects-staging")
-    fresh.write.parquet(staged_path)
-    spark.read.schema(schemas.REJECTS).parquet(staged_path).write.mode("append").parquet(
-        rejects_path
-    )
+    fresh.select("capture_id", "source_url", "reason").write.mode("append").parquet(rejects_path)
 
 
 def append_staged(
