@@ -1,10 +1,11 @@
-"""Data-quality reports: area coverage and rejected reports."""
+"""Data-quality reports: area coverage, rejected reports and ingest health per day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areatrends.functions.captures import capture_day
 from areatrends.operators.rates import DEFAULT_POPULATION_YEAR
 
 
@@ -56,3 +57,45 @@ def ingest_rejects_summary(rejects: DataFrame) -> DataFrame:
         F.min("capture_id").alias("first_capture_id"),
         F.max("capture_id").alias("last_capture_id"),
     )
+
+
+def ingest_health(
+    timed_captures: DataFrame, report_verdicts: DataFrame, loaded: DataFrame
+) -> DataFrame:
+    """Per report URL and capture day: how far that day's captures got.
+
+    ``timed_captures`` (original, capture_id, capture_ts, status) are the
+    archive captures of the report URLs; ``report_verdicts`` (capture_id,
+    source_url, reason) the landed reports; ``loaded`` (capture_id,
+    source_url) the reports an ingest accepts.  Output: source_url, day,
+    listed, fetched_ok, landed, valid, rejected, loaded.  Each input is
+    reduced per (URL, day) on its own, then the three are unioned and
+    reduced once more, so no full outer join is needed.
+    """
+    zero = F.lit(0).cast("bigint")
+    listed = timed_captures.where(F.col("capture_ts").isNotNull()).groupBy(
+        F.col("original").alias("source_url"), F.to_date("capture_ts").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count(F.when(F.col("status") == 200, F.lit(1))).alias("fetched_ok"),
+    ).select("source_url", "day", "listed", "fetched_ok",
+             zero.alias("landed"), zero.alias("valid"), zero.alias("rejected"), zero.alias("loaded"))
+    landed = report_verdicts.groupBy(
+        "source_url", capture_day(F.col("capture_id")).alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
+    ).select("source_url", "day", zero.alias("listed"), zero.alias("fetched_ok"),
+             "landed", "valid", "rejected", zero.alias("loaded"))
+    done = loaded.select("capture_id", "source_url").distinct().groupBy(
+        "source_url", capture_day(F.col("capture_id")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("loaded")).select(
+        "source_url", "day", zero.alias("listed"), zero.alias("fetched_ok"),
+        zero.alias("landed"), zero.alias("valid"), zero.alias("rejected"), "loaded",
+    )
+    merged = listed.unionByName(landed).unionByName(done)
+    counts = ["listed", "fetched_ok", "landed", "valid", "rejected", "loaded"]
+    return merged.groupBy("source_url", "day").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]
+    )

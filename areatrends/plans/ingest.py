@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from areatrends import schemas
 from areatrends.functions.captures import capture_day
+from areatrends.operators import audit as audit_ops
 from areatrends.operators import captures as capture_ops
 from areatrends.operators import ingest as ingest_ops
 from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS
-from areatrends.plans.captures import REPORT_URL_FETCH_LIST_SQL, _source
+from areatrends.plans.captures import CAPTURE_IDS_SQL, REPORT_URL_FETCH_LIST_SQL, _source
 from areatrends.plans.reports import _PARSE_CTES
 from areatrends.plans.staging import StagedReports, stage_reports
 from areatrends.session import new_work_dir
@@ -336,6 +337,27 @@ def catch_up_ingest(
     return out
 
 
+def publisher_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report URL and capture day: captures listed and fetched, reports landed,
+    valid, rejected and loaded by an ingest of all landed reports.
+
+    The report URLs are those of the landed reports (one row per publisher,
+    broadcast); the archive is filtered to them before anything else.
+    """
+    lines = tables.report_lines(spark, tables_dir)
+    urls = lines.select(F.col("source_url").alias("original")).distinct()
+    timed = capture_ops.with_capture_times(
+        tables.archive_captures(spark, tables_dir).join(F.broadcast(urls), "original", "left_semi")
+    )
+    staged = stage_reports(spark, lines)
+    accepted = ingest_ops.accepted_rows(
+        staged.valid_reports(), staged.rows, tables.case_counts(spark, tables_dir)
+    )
+    return audit_ops.ingest_health(timed, staged.reports, accepted).select(
+        "source_url", "day", "listed", "fetched_ok", "landed", "valid", "rejected", "loaded"
+    )
+
+
 def snapshot_export(
     spark: SparkSession, tables_dir: str, export_path: str | None = None
 ) -> DataFrame:
@@ -430,3 +452,39 @@ fetched AS (
 )""",
     listed="capture_id IN (SELECT capture_id FROM fetched)",
 ) + "\nSELECT date, zip, cases FROM accepted"
+
+INGEST_HEALTH_SQL = _accepted_sql() + f""",
+timed AS ({CAPTURE_IDS_SQL.replace('SELECT url,', 'SELECT *,', 1)}),
+caps AS (
+  SELECT original AS source_url, CAST(capture_ts AS DATE) AS day,
+         count(*) AS listed, count(*) FILTER (WHERE status = 200) AS fetched_ok
+  FROM timed
+  WHERE capture_ts IS NOT NULL AND original IN (SELECT source_url FROM report_lines)
+  GROUP BY 1, 2
+),
+rep AS (
+  SELECT source_url, CAST(strptime(substr(capture_id, 1, 8), '%Y%m%d') AS DATE) AS day,
+         count(*) AS landed, count(*) FILTER (WHERE reason IS NULL) AS valid,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+  FROM verdict GROUP BY 1, 2
+),
+ld AS (
+  SELECT source_url, CAST(strptime(substr(capture_id, 1, 8), '%Y%m%d') AS DATE) AS day,
+         count(DISTINCT capture_id) AS loaded
+  FROM accepted GROUP BY 1, 2
+),
+keys AS (
+  SELECT source_url, day FROM caps UNION SELECT source_url, day FROM rep
+  UNION SELECT source_url, day FROM ld
+)
+SELECT k.source_url, k.day,
+       CAST(COALESCE(c.listed, 0) AS BIGINT) AS listed,
+       CAST(COALESCE(c.fetched_ok, 0) AS BIGINT) AS fetched_ok,
+       CAST(COALESCE(r.landed, 0) AS BIGINT) AS landed,
+       CAST(COALESCE(r.valid, 0) AS BIGINT) AS valid,
+       CAST(COALESCE(r.rejected, 0) AS BIGINT) AS rejected,
+       CAST(COALESCE(l.loaded, 0) AS BIGINT) AS loaded
+FROM keys k
+LEFT JOIN caps c USING (source_url, day)
+LEFT JOIN rep r USING (source_url, day)
+LEFT JOIN ld l USING (source_url, day)"""

@@ -82,6 +82,7 @@ CASES = {
     "snapshot_export": (ingest.snapshot_export, series.STORED_ROWS_SQL),
     "revision_audit": (series.revision_audit, series.FALLING_TOTALS_SQL),
     "weekly_zip_ranks": (trends.weekly_zip_ranks, trends.WEEKLY_ZIP_RANKS_SQL),
+    "publisher_ingest_health": (ingest.publisher_ingest_health, ingest.INGEST_HEALTH_SQL),
 }
 
 
