@@ -22,7 +22,8 @@ def default_source(spark: SparkSession, tables_dir: str) -> str | None:
     return row[0] if row else None
 
 
-def _source(spark: SparkSession, tables_dir: str, source: str | None) -> str:
+def resolve_source(spark: SparkSession, tables_dir: str, source: str | None) -> str:
+    """``source`` when given, else the landed reports' report URL."""
     chosen = source if source is not None else default_source(spark, tables_dir)
     if chosen is None:
         raise ValueError("no report URL given and no landed reports to take one from")
@@ -43,7 +44,7 @@ def captures_in_window(
 ) -> DataFrame:
     """Captures of one report URL with a capture date in ``[lo, hi]`` (open when None)."""
     return ops.captures_in_window(
-        tables.archive_captures(spark, tables_dir), _source(spark, tables_dir, source), lo, hi
+        tables.archive_captures(spark, tables_dir), resolve_source(spark, tables_dir, source), lo, hi
     )
 
 
@@ -62,7 +63,7 @@ def capture_cap(
 ) -> DataFrame:
     """The first ``n`` unique captures of a report URL, ranked."""
     unique = ops.unique_captures(tables.archive_captures(spark, tables_dir))
-    return ops.capture_cap(unique, _source(spark, tables_dir, source), n)
+    return ops.capture_cap(unique, resolve_source(spark, tables_dir, source), n)
 
 
 def capture_fetch_list(
@@ -77,7 +78,7 @@ def capture_fetch_list(
     """The captures of a report URL that a run downloads."""
     return ops.capture_fetch_list(
         tables.archive_captures(spark, tables_dir),
-        _source(spark, tables_dir, source), lo, hi, cap, backfill,
+        resolve_source(spark, tables_dir, source), lo, hi, cap, backfill,
     )
 
 

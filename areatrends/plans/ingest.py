@@ -30,8 +30,8 @@ from areatrends.operators import audit as audit_ops
 from areatrends.operators import captures as capture_ops
 from areatrends.operators import ingest as ingest_ops
 from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS
-from areatrends.plans.captures import CAPTURE_IDS_SQL, REPORT_URL_FETCH_LIST_SQL, _source
-from areatrends.plans.reports import _PARSE_CTES
+from areatrends.plans.captures import CAPTURE_IDS_SQL, REPORT_URL_FETCH_LIST_SQL, resolve_source
+from areatrends.plans.reports import PARSE_CTES
 from areatrends.plans.staging import StagedReports, stage_reports
 from areatrends.session import new_work_dir
 from areatrends.sources import counts as store
@@ -271,7 +271,7 @@ def daily_ingest_run(
         return spark.createDataFrame([], schemas.COUNTS)
     window = window_of(table.read(spark), as_of, backfill).first()
     fetch = _fetch_list(
-        spark, tables.archive_captures(spark, tables_dir), _source(spark, tables_dir, source),
+        spark, tables.archive_captures(spark, tables_dir), resolve_source(spark, tables_dir, source),
         window["from_date"], window["to_date"], None if backfill else cap, backfill,
     )
     listed = tables.report_lines(spark, tables_dir).join(
@@ -298,7 +298,7 @@ def catch_up_ingest(
     every row appended over all runs.
     """
     as_of = as_of or today()
-    src = _source(spark, tables_dir, source)
+    src = resolve_source(spark, tables_dir, source)
     table = table or working_table(spark, tables_dir)
     staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
     captures_path = new_work_dir(spark, "source-captures")
@@ -386,7 +386,7 @@ def table_bootstrap(
 # parameters (as-of date today, the landed reports' URL, a cap of 100).
 
 def _accepted_sql(extra_ctes: str = "", listed: str = "TRUE", stored: str = "case_counts") -> str:
-    return f"""WITH {_PARSE_CTES}{extra_ctes},
+    return f"""WITH {PARSE_CTES}{extra_ctes},
 winners AS (
   SELECT source_url, report_date AS date, min(capture_id) AS capture_id
   FROM verdict WHERE reason IS NULL AND {listed} GROUP BY source_url, report_date
@@ -428,7 +428,7 @@ empty_store AS (SELECT * FROM case_counts WHERE FALSE)""",
     stored="empty_store",
 ) + "\nSELECT date, zip, cases FROM accepted"
 
-LATEST_DAY_REPLAY_SQL = f"""WITH {_PARSE_CTES},
+LATEST_DAY_REPLAY_SQL = f"""WITH {PARSE_CTES},
 day AS (SELECT max(substr(capture_id, 1, 8)) AS d FROM report_lines)
 SELECT t.capture_id, t.source_url, t.date, t.zip, t.cases
 FROM typed t JOIN verdict v USING (capture_id)

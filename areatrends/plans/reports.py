@@ -137,7 +137,7 @@ FROM m
 """
 
 # All parsing stages as one chain of CTEs; the named queries below select from it.
-_PARSE_CTES = f"""
+PARSE_CTES = f"""
 cells AS ({REPORT_LINE_CELLS_SQL}),
 hdr AS ({HEADER_LINE_PER_REPORT_SQL}),
 dates AS ({REPORT_DATE_SQL}),
@@ -196,38 +196,38 @@ verdict AS (
 )
 """
 
-COLUMN_CLEANUP_SQL = f"WITH {_PARSE_CTES} SELECT capture_id, line_no, cells FROM cleaned"
+COLUMN_CLEANUP_SQL = f"WITH {PARSE_CTES} SELECT capture_id, line_no, cells FROM cleaned"
 
-COLUMN_PAIRS_SQL = f"""WITH {_PARSE_CTES}
+COLUMN_PAIRS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, line_no, pair_no, zip_text, count_text FROM pairs"""
 
-ZIP_PAIRS_SQL = f"""WITH {_PARSE_CTES}
+ZIP_PAIRS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, line_no, pair_no, zip_text, count_text FROM valid"""
 
-COUNT_CELLS_WITHOUT_SEPARATORS_SQL = f"""WITH {_PARSE_CTES}
+COUNT_CELLS_WITHOUT_SEPARATORS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, line_no, pair_no, count_text, replace(count_text, ',', '') AS count_clean
 FROM valid"""
 
-TYPED_PAIRS_SQL = f"""WITH {_PARSE_CTES}
+TYPED_PAIRS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, source_url, line_no, pair_no, date, zip, cases,
        (zip IS NOT NULL AND cases IS NOT NULL) AS ok
 FROM typed"""
 
-SEVEN_WIDE_HEADERS_SQL = f"""WITH {_PARSE_CTES}
+SEVEN_WIDE_HEADERS_SQL = f"""WITH {PARSE_CTES}
 SELECT m.capture_id, s.source_url, CAST(m.width AS INTEGER) AS width
 FROM masks m JOIN src s USING (capture_id) WHERE m.width = 7"""
 
-REPEATED_ZIPS_SQL = f"""WITH {_PARSE_CTES}
+REPEATED_ZIPS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, zip, n FROM dups"""
 
-REJECTED_REPORTS_SQL = f"""WITH {_PARSE_CTES}
+REJECTED_REPORTS_SQL = f"""WITH {PARSE_CTES}
 SELECT capture_id, source_url, reason FROM verdict WHERE reason IS NOT NULL"""
 
-EARLIEST_VALID_REPORT_SQL = f"""WITH {_PARSE_CTES}
+EARLIEST_VALID_REPORT_SQL = f"""WITH {PARSE_CTES}
 SELECT source_url, report_date AS date, min(capture_id) AS capture_id, count(*) AS candidates
 FROM verdict WHERE reason IS NULL GROUP BY source_url, report_date"""
 
-UNSTORED_WINNING_REPORTS_SQL = f"""WITH {_PARSE_CTES},
+UNSTORED_WINNING_REPORTS_SQL = f"""WITH {PARSE_CTES},
 winners AS (
   SELECT source_url, report_date AS date, min(capture_id) AS capture_id
   FROM verdict WHERE reason IS NULL GROUP BY source_url, report_date
@@ -240,7 +240,7 @@ WHERE NOT EXISTS (
   SELECT 1 FROM wrows r JOIN case_counts c ON c.date = r.date AND c.zip = r.zip
   WHERE r.capture_id = w.capture_id)"""
 
-REJECTS_BY_PUBLISHER_AND_REASON_SQL = f"""WITH {_PARSE_CTES}
+REJECTS_BY_PUBLISHER_AND_REASON_SQL = f"""WITH {PARSE_CTES}
 SELECT source_url, reason, count(DISTINCT capture_id) AS reports,
        min(capture_id) AS first_capture_id, max(capture_id) AS last_capture_id
 FROM verdict WHERE reason IS NOT NULL GROUP BY source_url, reason"""

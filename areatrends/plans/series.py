@@ -89,6 +89,14 @@ def missing_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.missing_report_dates(_counts(spark, tables_dir))
 
 
+def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases per ZIP in presentation order: by week, then ZIP.
+
+    Ordering is applied to this final output only, never inside a pipeline.
+    """
+    return ops.weekly_cases_by_zip(_counts(spark, tables_dir)).orderBy("week", "zip")
+
+
 def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored running totals that fall from one date to a ZIP's next stored date."""
     return ops.revision_audit(_counts(spark, tables_dir))

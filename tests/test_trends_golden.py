@@ -159,3 +159,12 @@ def test_revision_audit_and_weekly_ranks(counts, population):
     ranks = as_set(trends.weekly_zip_ranks(filled), "week", "zip", "rank", "percent_rank")
     assert (W2, 92103, 1, 0.0) in ranks and (W2, 92102, 3, 1.0) in ranks
     assert {(w, z, r) for w, z, r, _ in ranks if w == W3} == {(W3, 92101, 1), (W3, 92102, 1), (W3, 92103, 3)}
+
+
+def test_ordered_outputs(spark, sf001):
+    from areatrends.plans import series as series_jobs
+
+    keys = [(r.week, r.zip) for r in series_jobs.ordered_series(spark, sf001).collect()]
+    assert keys == sorted(keys) and len(keys) > 0
+    days = [r.date for r in series.daily_delta(series.daily_totals(counts_df(spark, ROWS))).orderBy("date").collect()]
+    assert days == sorted(days)
