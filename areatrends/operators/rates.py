@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areatrends.operators.joins import broadcast_if_small
@@ -60,12 +60,16 @@ def inactive_zips(weekly: DataFrame) -> DataFrame:
 
 
 def drop_inactive_zips(weekly: DataFrame, denylist: Sequence[int] = DEFAULT_DENYLIST) -> DataFrame:
-    """Weekly rows without denylisted and inactive ZIPs (inactive found before the denylist)."""
-    # Both sides derive from the same weekly aggregate, whose exchange Spark
-    # reuses; adaptive execution broadcasts the inactive side from its
-    # measured size.
-    inactive = inactive_zips(weekly).select("zip")
-    return zip_denylist(weekly, denylist).join(inactive, "zip", "left_anti").select(
+    """Weekly rows without denylisted and inactive ZIPs (inactive found before the denylist).
+
+    Inactivity is a window count over each ZIP's weekly rows, so the weekly
+    aggregate is computed once; a ZIP has at most one row per week, which
+    bounds every window partition by the calendar.
+    """
+    per_zip = Window.partitionBy("zip")
+    inactive = (F.count(F.lit(1)).over(per_zip) == 1) & (F.max("cases").over(per_zip) == 0)
+    flagged = weekly.withColumn("_inactive", F.coalesce(inactive, F.lit(False)))
+    return zip_denylist(flagged, denylist).where(~F.col("_inactive")).select(
         "week", "zip", "cases"
     )
 
