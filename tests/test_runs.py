@@ -46,3 +46,18 @@ def test_approximate_bands_stay_within_the_rank_error(spark, sf001):
             at_or_below = sum(v <= x for v in vs)
             assert below <= p * n + rank_error * n
             assert at_or_below >= p * n - rank_error * n
+
+
+def test_daily_run_modes(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    as_of = dt.date(2030, 1, 15)
+    window = ingest.ingest_window(spark, sf, as_of=as_of, backfill=True).first()
+    assert window.to_date == dt.date(2030, 1, 1) and window.to_text == "20300101"
+    assert window.from_text == window.from_date.strftime("%Y%m%d")
+    table = ingest.working_table(spark, sf)
+    before = table.read(spark).count()
+    assert ingest.daily_ingest_run(spark, sf, as_of=as_of, seed_only=True, table=table).count() == 0
+    assert table.read(spark).count() == before
+    appended = ingest.daily_ingest_run(spark, sf, as_of=as_of, table=table)
+    assert table.read(spark).count() == before + appended.count()
+    assert ingest.daily_ingest_run(spark, sf, as_of=as_of, table=table).count() == 0
