@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areatrends.llm import credentials, lines, mixing, packing, quality, repeats, simhash, tokens
+from areatrends.llm import (
+    credentials,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    personal,
+    quality,
+    repeats,
+    simhash,
+    tokens,
+)
 
 TOKEN_LIMIT = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -126,3 +137,16 @@ def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tier",
         "step_id",
     )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal.find_personal_data(F.col("text")).alias("found"))
+    return _spans_digest(found, personal.RULE_KINDS)
