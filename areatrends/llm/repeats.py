@@ -121,9 +121,14 @@ def cut_windows(texts: pa.Array, starts: pa.Array, whole: pa.Array) -> pa.Array:
 
 
 def _in_several_documents(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` whose ``keys`` occur under several ids, with the smallest as ``first``."""
+    """``rows`` whose ``keys`` occur under several ids, with the smallest as ``first``.
+
+    The keys are written before the join, so that Spark can split the rows of
+    a very common key among tasks.
+    """
     first = rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(first.where("first < last").drop("last"), list(keys))
+    first = staged(first.where("first < last").drop("last"), "repeated-keys")
+    return rows.join(first, list(keys))
 
 
 def repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
