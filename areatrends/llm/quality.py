@@ -250,12 +250,14 @@ def filter_by_quality(
     The texts are measured twice, once for the labelled counts and once for
     the verdict, and never shuffled.
     """
-    cutoffs = staged(choose_cutoffs(measure(docs, stratum, text), labels, **risk), "cutoffs")
-    m, key = unused_name(docs, "measures"), unused_name(docs, "of_stratum")
-    limits_name = unused_name(docs, "limits")
+    measured = staged(measure(docs, stratum, text), "quality-measures")
+    cutoffs = staged(choose_cutoffs(measured, labels, **risk), "cutoffs")
+    key, limits_name = unused_name(docs, "of_stratum"), unused_name(docs, "limits")
     names = [c for c in cutoffs.columns if c != "stratum"]
     limits = cutoffs.select(F.col("stratum").alias(key), F.struct(*names).alias(limits_name))
-    measured = docs.withColumn(m, text_measures(docs[text]))
-    joined = measured.join(limits, measured[stratum].eqNullSafe(limits[key]), "left")
-    keep = ~below_floor(F.col(m)) & passes_cutoffs(F.col(m), F.col(limits_name))
+    joined = docs.join(limits, docs[stratum].eqNullSafe(limits[key]), "left")
+    keep = let(
+        text_measures(docs[text]),
+        lambda m: ~below_floor(m) & passes_cutoffs(m, F.col(limits_name)),
+    )
     return joined.where(keep).select(*docs.columns)
