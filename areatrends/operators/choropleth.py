@@ -24,7 +24,6 @@ from areatrends.functions.maps import (
     hover_label,
     scale_to_unit,
 )
-from areatrends.operators.joins import broadcast_if_small
 
 
 def snapshot_max(snapshot: DataFrame) -> DataFrame:
@@ -59,17 +58,17 @@ def boundary_cases(boundaries: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     Keeps ``zip_text`` and ``geometry`` of the features for the later steps.
     """
-    counts = broadcast_if_small(snapshot.select("zip", "cases"))
-    return boundaries.join(counts, "zip", "left").withColumn(
+    return boundaries.join(snapshot.drop("date"), "zip", "left").withColumn(
         "matched", F.col("cases").isNotNull()
     )
 
 
 def _styled(boundaries: DataFrame, snapshot: DataFrame, palette) -> DataFrame:
-    colors = broadcast_if_small(color_scale(snapshot, palette).select("zip", "fill_color"))
-    matched = boundary_cases(boundaries, snapshot)
-    joined = matched.join(colors, "zip", "left")
-    return joined.select(
+    check_palette(palette)
+    highest = snapshot.agg(F.max("cases")).scalar()
+    color = color_for(scale_to_unit(F.col("cases"), highest), palette)
+    colored = snapshot.select("zip", "cases", color.alias("fill_color"))
+    return boundary_cases(boundaries, colored).select(
         "zip", "zip_text", "community", "geometry",
         F.when(F.col("matched"), F.col("cases")).alias("cases"),
         F.col("matched"),

@@ -8,8 +8,8 @@ Rules, applied to all reports of a run together:
 * A candidate is skipped whole when the table already holds a row on its
   date for any ZIP it lists (``new_dates_only``).  There is no cut-off on
   lateness: an old date that is absent still loads.
-* When two remaining candidates list the same (date, zip), the one with the
-  smaller capture id is kept and the other skipped whole.
+* Remaining candidates that list the same (date, zip) are decided in the order
+  of their capture ids: one is skipped whole if a kept one has its key.
 
 Everything is a join or an aggregate over one run's reports; the stored
 table is read only on the dates the run touches (partition pruning).
@@ -17,9 +17,11 @@ table is read only on the dates the run touches (partition pruning).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areatrends.session import new_work_dir
+
 
 def first_report_per_date(valid_reports: DataFrame) -> DataFrame:
     """``source_url, date, capture_id, candidates``: the earliest valid capture per date."""
@@ -65,16 +67,35 @@ def new_dates_only(winners: DataFrame, winner_rows: DataFrame, stored: DataFrame
 
 
 def drop_conflicts(rows: DataFrame) -> DataFrame:
-    """Skip whole reports that share a (date, zip) with a smaller capture id."""
-    first = F.min("capture_id").over(Window.partitionBy("date", "zip"))
-    losers = (
-        rows.select("capture_id", "date", "zip")
-        .withColumn("_first", first)
-        .where(F.col("capture_id") > F.col("_first"))
-        .select("capture_id")
-        .distinct()
-    )
-    return rows.join(losers, "capture_id", "left_anti")
+    """Skip whole reports that share a (date, zip) with a smaller capture id that is kept.
+
+    Each turn keeps the reports that come first on all their shared keys and
+    skips the others there.  Only reports of different publishers can share a
+    key, so there are few, and mostly none.
+    """
+    keys = ["date", "zip"]
+    listed = rows.select("capture_id", *keys).distinct()
+    shared = listed.groupBy(*keys).count().where("count > 1").select(*keys)
+    contested = _staged(listed.join(shared, keys, "left_semi"))
+    skipped = None
+    while not contested.isEmpty():
+        first = contested.groupBy(*keys).agg(F.min("capture_id").alias("first"))
+        ranked = contested.join(first, keys)
+        kept = ranked.groupBy("capture_id").agg(F.bool_and(F.col("capture_id") == F.col("first")).alias("kept"))
+        kept = kept.where("kept").select("capture_id")
+        taken = contested.join(kept, "capture_id", "left_semi").select(*keys)
+        losers = contested.join(taken, keys, "left_semi").join(kept, "capture_id", "left_anti")
+        losers = _staged(losers.select("capture_id").distinct())
+        skipped = losers if skipped is None else skipped.unionByName(losers)
+        rest = contested.join(kept, "capture_id", "left_anti")
+        contested = _staged(rest.join(losers, "capture_id", "left_anti"))
+    return rows if skipped is None else rows.join(skipped, "capture_id", "left_anti")
+
+
+def _staged(df: DataFrame) -> DataFrame:
+    path = new_work_dir(df.sparkSession, "conflicts")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def accepted_rows(valid_reports: DataFrame, valid_rows: DataFrame, stored: DataFrame) -> DataFrame:

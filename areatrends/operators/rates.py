@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areatrends.operators.joins import broadcast_if_small
 
 # PO-box ZIPs whose near-zero counts would distort rates.
 DEFAULT_DENYLIST = (92092, 92168)
@@ -85,19 +84,17 @@ def attach_population(
 
     With ``strict``, fail naming the ZIPs that have no population instead.
     """
-    joined = cleaned.join(broadcast_if_small(population), "zip", "left").select(
+    joined = cleaned.join(population, "zip", "left").select(
         "week", "zip", "cases", "population"
     )
     if strict:
         missing = (
             joined.where(F.col("population").isNull()).select("zip").distinct().orderBy("zip")
         )
-        sample = [r.zip for r in missing.limit(1001).collect()]
-        if sample:
-            more = " and more" if len(sample) > 1000 else ""
-            raise MissingPopulationError(
-                f"no population for ZIPs {sample[:1000]}{more}"
-            )
+        # One row per area at most.
+        zips = [r.zip for r in missing.collect()]
+        if zips:
+            raise MissingPopulationError(f"no population for ZIPs {zips}")
     return joined
 
 
@@ -108,7 +105,7 @@ def per_100k(cases, population):
 
 def cases_per_100k(counts: DataFrame, population: DataFrame) -> DataFrame:
     """``date, zip, cases, cases_per_100k`` for every stored row."""
-    return counts.join(broadcast_if_small(population), "zip", "left").select(
+    return counts.join(population, "zip", "left").select(
         "date", "zip", "cases",
         per_100k(F.col("cases"), F.col("population")).alias("cases_per_100k"),
     )
@@ -136,7 +133,7 @@ def available_zips(rates: DataFrame) -> DataFrame:
 def covered_population(rates: DataFrame, population: DataFrame) -> DataFrame:
     """``zips, population``: cleaned ZIP count and their total population, each ZIP once."""
     zips = rates.select("zip").distinct()
-    return zips.join(broadcast_if_small(population), "zip", "left").agg(
+    return zips.join(population, "zip", "left").agg(
         F.count(F.lit(1)).alias("zips"),
         F.sum("population").cast("bigint").alias("population"),
     )

@@ -266,7 +266,9 @@ def daily_ingest_run(
     appended ``date, zip, cases``.
     """
     as_of = as_of or today()
-    table = table or working_table(spark, tables_dir, seed=not backfill)
+    table = table or working_table(spark, tables_dir)
+    seeded = table.base is None and not backfill
+    table.create(spark, tables.case_counts(spark, tables_dir) if seeded else None)
     if seed_only:
         return spark.createDataFrame([], schemas.COUNTS)
     window = window_of(table.read(spark), as_of, backfill).first()
@@ -372,13 +374,17 @@ def table_bootstrap(
     table_path: str,
     seed_csv_path: str,
     backfill: bool = False,
+    seed_only: bool = False,
 ) -> DataFrame:
     """Create the table if absent, seeded from the CSV unless in backfill mode.
 
-    An existing table is left unchanged.  Returns the table's rows.
+    An existing table is left unchanged.  Returns the table's rows, or none
+    with ``seed_only``, when the caller wants the table and nothing more.
     """
     seed = None if backfill else store.seed_csv_load(spark, seed_csv_path)
     store.create_table(spark, table_path, seed)
+    if seed_only:
+        return spark.createDataFrame([], schemas.COUNTS)
     return store.read_counts(spark, table_path)
 
 

@@ -79,27 +79,32 @@ def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trend(*_staged_inputs(spark, tables_dir))
 
 
-def _default_zips(cleaned: DataFrame) -> list[int]:
-    """The dashboard's initial selection: the smallest selectable ZIP."""
+SMALLEST = "smallest"
+
+
+def _chosen_zips(cleaned: DataFrame, zips: int | Iterable[int] | str | None):
+    """``zips``, or the dashboard's first selection: the smallest selectable ZIP."""
+    if zips != SMALLEST:
+        return zips
     first = cleaned.agg(F.min("zip")).first()[0]
     return [] if first is None else [first]
 
 
 def selected_zip_series(
-    spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | None = None
+    spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | str | None = SMALLEST
 ) -> DataFrame:
-    """Gap-filled series of chosen ZIPs; by default the smallest selectable ZIP."""
+    """Gap-filled series of chosen ZIPs (``None``: none); by default the smallest selectable one."""
     cleaned = rates(spark, tables_dir)
-    chosen = _default_zips(cleaned) if zips is None else zips
+    chosen = _chosen_zips(cleaned, zips)
     return ops.selected_zip_series(ops.weekly_gap_fill(cleaned), chosen)
 
 
 def zip_trend_with_bands(
-    spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | None = None
+    spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | str | None = SMALLEST
 ) -> DataFrame:
     """Chosen ZIPs' series beside the all-ZIP bands; by default the smallest selectable ZIP."""
     weekly_once, pop, cleaned = _staged_inputs(spark, tables_dir)
-    chosen = _default_zips(cleaned) if zips is None else zips
+    chosen = _chosen_zips(cleaned, zips)
     selected = ops.selected_zip_series(ops.weekly_gap_fill(cleaned), chosen)
     return ops.zip_trend_with_bands(selected, _trend(weekly_once, pop, cleaned))
 

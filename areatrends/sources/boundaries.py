@@ -24,7 +24,7 @@ def zip_from_text(zip_text: Column) -> Column:
     """ZIP property as an integer: digits, optionally a dot and zeros, after trimming."""
     trimmed = F.regexp_replace(zip_text, r"^\s+|\s+$", "")
     return F.when(
-        trimmed.rlike(r"^[0-9]+(\.0*)?$"),
+        trimmed.rlike(r"^[0-9]+(\.0+)?$"),
         F.regexp_extract(trimmed, r"^([0-9]+)", 1).try_cast("int"),
     )
 

@@ -67,7 +67,7 @@ def test_zip_and_count_parsing(spark):
 def test_boundary_zip_text(spark):
     parsed = one_column(spark, ["92101", "92101.0", " 92101 ", "92101.", "9210x", None],
                         zip_from_text)
-    assert parsed == [92101, 92101, 92101, 92101, None, None]
+    assert parsed == [92101, 92101, 92101, None, None, None]
 
 
 def test_colour_scale_end_points_and_palette_checks(spark):
