@@ -59,16 +59,15 @@ def exact_quantiles(
     ``v(floor h) + (h - floor h) * (v(floor h + 1) - v(floor h))`` with
     ``h = p * (n - 1)``.  Values are ranked by a sort within each group, then
     the two neighbours of each position are picked by one aggregate, so no
-    group is ever collected into a single array.  Groups without values get
-    NULLs.
+    group is ever collected into a single array.  NULLs sort last and aren't
+    counted, so groups without values get NULLs.
     """
-    groups = values.select(group).distinct()
-    present = values.where(F.col(value).isNotNull())
-    ranked = present.select(
+    ascending = Window.partitionBy(group).orderBy(F.asc_nulls_last(value))
+    ranked = values.select(
         group,
         F.col(value).alias("_v"),
-        (F.row_number().over(Window.partitionBy(group).orderBy(value)) - 1).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_n"),
+        (F.row_number().over(ascending) - 1).alias("_i"),
+        F.count(value).over(Window.partitionBy(group)).alias("_n"),
     )
     picks = []
     for p, name in zip(fractions, names):
@@ -84,7 +83,7 @@ def exact_quantiles(
         outs.append(
             F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name)
         )
-    return groups.join(agg.select(group, *outs), group, "left")
+    return agg.select(group, *outs)
 
 
 def weekly_quantile_bands(filled: DataFrame) -> DataFrame:

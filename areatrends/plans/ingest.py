@@ -3,7 +3,7 @@
 An ingest has two steps.  ``stage_reports`` parses and validates every
 report of a set of landed lines once and writes two small tables to the
 shared checkpoint folder: one verdict per report and the typed rows of the
-valid ones.  ``append_staged`` then chooses which reports load (see
+valid ones.  ``ingest`` then chooses which reports load (see
 ``areatrends.operators.ingest``), lands the accepted rows in a staging
 table (the choice reads the table it appends to), appends them one file per
 date under a single-writer lock, and records each newly rejected report
@@ -65,31 +65,34 @@ def _append_new_rejects(spark: SparkSession, rejects: DataFrame, rejects_path: s
     fresh.select("capture_id", "source_url", "reason").write.mode("append").parquet(rejects_path)
 
 
-def append_staged(
+def _hold_dates(spark: SparkSession, valid: DataFrame, winners_path: str) -> DataFrame:
+    """The valid reports that hold their publisher's date, recorded at ``winners_path``.
+
+    The first report recorded for a date keeps it, also when its rows don't
+    load.  It is recorded before its rows are appended, so a batch that is
+    repeated after a failure chooses the same reports.
+    """
+    first = ingest_ops.first_report_per_date(valid).select("source_url", "date", "capture_id")
+    if store.table_exists(spark, winners_path):
+        held = spark.read.schema(first.schema).parquet(winners_path)
+        first = first.join(held, ["source_url", "date"], "left_anti")
+    first.write.mode("append").parquet(winners_path)
+    held = spark.read.schema(first.schema).parquet(winners_path)
+    return valid.join(held, ["source_url", "date", "capture_id"], "left_semi")
+
+
+def _append_accepted(
     spark: SparkSession,
-    staged: StagedReports,
+    valid: DataFrame,
+    rows: DataFrame,
+    stored: DataFrame,
     table: CountsTable,
-    rejects_path: str | None = None,
-    stored: DataFrame | None = None,
+    staging: str,
 ) -> DataFrame:
-    """Append the accepted rows of staged reports; returns them as read back.
-
-    Output columns: capture_id, source_url, date, zip, cases.  ``stored``
-    may stand in for the table's current rows when the caller already holds
-    them (it must equal the table); by default the table is read.
-    """
-    staging = new_work_dir(spark, "append-staging")
-    with store.single_writer(table.path):
-        accepted = ingest_ops.accepted_rows(
-            staged.valid_reports(), staged.rows, stored if stored is not None else table.read(spark)
-        )
-        accepted.write.parquet(staging)
-        appended = spark.read.parquet(staging).select(
-            "capture_id", "source_url", "date", "zip", "cases"
-        )
-        table.append(appended)
-    if rejects_path is not None:
-        _append_new_rejects(spark, staged.rejects(), rejects_path)
+    """Append what loads next to ``stored``, by way of ``staging``; the caller holds the lock."""
+    ingest_ops.accepted_rows(valid, rows, stored).write.parquet(staging)
+    appended = spark.read.parquet(staging).select("capture_id", "source_url", "date", "zip", "cases")
+    table.append(appended)
     return appended
 
 
@@ -99,9 +102,25 @@ def ingest(
     table: CountsTable,
     rejects_path: str | None = None,
     widths: Sequence[int] = DEFAULT_REJECT_WIDTHS,
+    winners_path: str | None = None,
 ) -> DataFrame:
-    """Validate ``lines`` as whole reports and append the accepted rows to ``table``."""
-    return append_staged(spark, stage_reports(spark, lines, widths), table, rejects_path)
+    """Validate ``lines`` as whole reports and append the accepted rows to ``table``.
+
+    Returns them as read back: capture_id, source_url, date, zip, cases.  A
+    job that gets its reports in several batches names a ``winners_path``: the
+    first valid report of a publisher and date then holds that date for all
+    later batches, as it does for the later reports of one batch.
+    """
+    staged = stage_reports(spark, lines, widths)
+    with table.writer():
+        valid = staged.valid_reports()
+        if winners_path is not None:
+            valid = _hold_dates(spark, valid, winners_path)
+        staging = new_work_dir(spark, "append-staging")
+        appended = _append_accepted(spark, valid, staged.rows, table.read(spark), table, staging)
+    if rejects_path is not None:
+        _append_new_rejects(spark, staged.rejects(), rejects_path)
+    return appended
 
 
 def working_table(spark: SparkSession, tables_dir: str, seed: bool = True) -> CountsTable:
@@ -112,7 +131,7 @@ def working_table(spark: SparkSession, tables_dir: str, seed: bool = True) -> Co
     """
     path = new_work_dir(spark, "counts") + "/case_counts"
     base = tables.table_path(tables_dir, "case_counts") if seed else None
-    table = CountsTable(path, base)
+    table = CountsTable(path, base, private=True)
     table.create(spark)
     return table
 
@@ -201,7 +220,7 @@ def single_day_replay(
     staged = stage_reports(spark, todays)
     table = table or working_table(spark, tables_dir)
     staging = new_work_dir(spark, "replay-staging")
-    with store.single_writer(table.path):
+    with table.writer():
         keys = ingest_ops.stored_keys_on_dates(table.read(spark), staged.rows)
         first = staged.rows.join(keys, ["date", "zip"], "left_anti").groupBy("date", "zip").agg(
             F.min_by("cases", "capture_id").alias("cases")
@@ -236,18 +255,6 @@ def window_of(counts: DataFrame, as_of: dt.date, backfill: bool) -> DataFrame:
     )
 
 
-def _fetch_list(
-    spark: SparkSession,
-    captures: DataFrame,
-    source: str,
-    lo: dt.date,
-    hi: dt.date,
-    cap: int | None,
-    backfill: bool,
-) -> DataFrame:
-    return capture_ops.capture_fetch_list(captures, source, lo, hi, cap, backfill)
-
-
 def daily_ingest_run(
     spark: SparkSession,
     tables_dir: str,
@@ -272,12 +279,15 @@ def daily_ingest_run(
     if seed_only:
         return spark.createDataFrame([], schemas.COUNTS)
     window = window_of(table.read(spark), as_of, backfill).first()
-    fetch = _fetch_list(
-        spark, tables.archive_captures(spark, tables_dir), resolve_source(spark, tables_dir, source),
+    fetch = capture_ops.capture_fetch_list(
+        tables.archive_captures(spark, tables_dir), resolve_source(spark, tables_dir, source),
         window["from_date"], window["to_date"], None if backfill else cap, backfill,
     )
+    # The ingest reads the lines more than once; the archive is read once.
+    fetch_path = new_work_dir(spark, "fetch-list")
+    fetch.select("capture_id").distinct().write.parquet(fetch_path)
     listed = tables.report_lines(spark, tables_dir).join(
-        fetch.select("capture_id").distinct(), "capture_id", "left_semi"
+        spark.read.parquet(fetch_path), "capture_id", "left_semi"
     )
     appended = ingest(spark, listed, table, _rejects_path(table))
     return appended.select("date", "zip", "cases")
@@ -296,8 +306,9 @@ def catch_up_ingest(
     The landed reports are parsed and validated once and the report URL's
     timed captures are staged once; each run then only builds its capped
     fetch list, picks the listed reports that load and appends them.  The
-    loop on the driver carries nothing but the high-water mark.  Returns
-    every row appended over all runs.
+    loop on the driver carries nothing but the high-water mark.  It holds the
+    writer lock from its first look at the table to its last append, so no
+    other writer's rows are missed.  Returns every row appended over all runs.
     """
     as_of = as_of or today()
     src = resolve_source(spark, tables_dir, source)
@@ -308,35 +319,33 @@ def catch_up_ingest(
         tables.archive_captures(spark, tables_dir), src, None, as_of
     ).write.parquet(captures_path)
     captures = spark.read.parquet(captures_path)
-    runs: list[DataFrame] = []
-    # The table changes only through this loop's appends (single writer), so
-    # it is listed once; its rows are then that snapshot plus each run's
-    # appended rows, and the mark advances with each run's appended dates.
-    stored = table.read(spark)
-    mark = stored.agg(F.max("date")).first()[0]
-    while True:
-        lo = mark if mark is not None else DEFAULT_START
-        fetch = _fetch_list(spark, captures, src, lo, as_of, cap, False)
-        # At most ``cap`` captures: a bounded list, fetched to filter the staged reports.
-        ids = [row.capture_id for row in fetch.select("capture_id").collect()]
-        if not ids:
-            break
-        appended = append_staged(
-            spark, staged.listed_ids(ids), table, _rejects_path(table), stored=stored
-        )
-        n, newest = appended.agg(F.count(F.lit(1)), F.max("date")).first()
-        if n == 0:
-            break
-        mark = newest if mark is None else max(mark, newest)
-        rows = appended.select("date", "zip", "cases")
-        stored = stored.unionByName(rows)
-        runs.append(rows)
+    work, runs = new_work_dir(spark, "catch-up"), 0
+    with table.writer():
+        before = stored = table.read(spark)
+        mark = stored.agg(F.max("date")).first()[0]
+        while True:
+            fetch = capture_ops.capture_fetch_list(
+                captures, src, mark or DEFAULT_START, as_of, cap, False
+            )
+            # At most ``cap`` captures: a bounded list, fetched to filter the staged reports.
+            ids = [row.capture_id for row in fetch.select("capture_id").collect()]
+            if not ids:
+                break
+            listed = staged.listed_ids(ids)
+            appended = _append_accepted(
+                spark, listed.valid_reports(), listed.rows, stored, table, f"{work}/run={runs}"
+            )
+            _append_new_rejects(spark, listed.rejects(), _rejects_path(table))
+            runs += 1
+            newest = appended.agg(F.max("date")).first()[0]
+            if newest is None:
+                break
+            mark = max(mark or newest, newest)
+            # What all runs appended is one folder, so the plan stays as long as it is.
+            stored = before.unionByName(store.read_counts(spark, work))
     if not runs:
         return spark.createDataFrame([], schemas.COUNTS)
-    out = runs[0]
-    for more in runs[1:]:
-        out = out.unionByName(more)
-    return out
+    return store.read_counts(spark, work)
 
 
 def publisher_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:

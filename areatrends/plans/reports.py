@@ -74,12 +74,13 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid report with the first check it fails."""
-    return _parse(spark, tables_dir).rejects()
+    return stage_reports(spark, tables.report_lines(spark, tables_dir)).rejects()
 
 
 def first_report_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest valid capture per publisher and report date."""
-    return ingest_ops.first_report_per_date(_parse(spark, tables_dir).valid_reports())
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
+    return ingest_ops.first_report_per_date(staged.valid_reports())
 
 
 def new_dates_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def new_dates_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected reports per publisher and reason, with first and last capture ids."""
-    return audit.ingest_rejects_summary(_parse(spark, tables_dir).rejects())
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
+    return audit.ingest_rejects_summary(staged.rejects())
 
 
 # Reference SQL (DuckDB) over the input tables.  Cells are split by masking

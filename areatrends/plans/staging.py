@@ -30,21 +30,11 @@ class StagedReports:
     reports: DataFrame
     rows: DataFrame
 
-    def listed(self, capture_ids: DataFrame | None) -> StagedReports:
-        """The same reports restricted to the capture ids of a DataFrame."""
-        if capture_ids is None:
-            return self
-        ids = capture_ids.select("capture_id").distinct()
-        return StagedReports(
-            self.reports.join(ids, "capture_id", "left_semi"),
-            self.rows.join(ids, "capture_id", "left_semi"),
-        )
-
     def listed_ids(self, capture_ids: Sequence[str]) -> StagedReports:
         """The same reports restricted to a short, bounded list of capture ids.
 
         The list becomes a literal filter that the Parquet scan of the staged
-        tables evaluates; use ``listed`` for lists without a size bound.
+        tables evaluates.
         """
         cond = F.col("capture_id").isin(list(capture_ids)) if capture_ids else F.lit(False)
         return StagedReports(self.reports.where(cond), self.rows.where(cond))

@@ -9,6 +9,8 @@ Each micro-batch emits the groups it changed (update mode) and writes them
 to ``<output>/batch_id=<n>``, replacing that folder if the batch is replayed
 after a failure.  The current result is, per key, the row of the newest
 batch, so a restart from the checkpoint neither loses nor double counts.
+Every ``COMPACT_EVERY``-th batch writes the whole current result instead of its
+changes, so a reader needs no folder before that, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from areatrends import schemas
 from areatrends.functions.calendar import week_start
 
 DEFAULT_MAX_FILES_PER_TRIGGER = 8
+COMPACT_EVERY = 16
 
 
 def counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> DataFrame:
@@ -35,31 +38,40 @@ def counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     )
 
 
-def _versioned_sink(output_dir: str):
+def _newest_rows(batches: DataFrame, first: int, last: int, keys: Sequence[str]) -> DataFrame:
+    """Per key, the values of its newest batch from ``first`` to ``last``."""
+    values = [c for c in batches.columns if c not in (*keys, "batch_id")]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    recent = batches.where(F.col("batch_id").between(first, last))
+    return recent.groupBy(*keys).agg(newest).select(*keys, *[f"_v.{v}" for v in values])
+
+
+def _versioned_sink(output_dir: str, keys: Sequence[str]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            changes = batch.withColumn("batch_id", F.lit(batch_id))
+            before = batch.sparkSession.read.parquet(output_dir).where(F.col("batch_id") < batch_id)
+            batch = _newest_rows(before.unionByName(changes), batch_id - COMPACT_EVERY, batch_id, keys)
         batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     return write_batch
 
 
-def latest_versions(
-    spark: SparkSession, output_dir: str, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def latest_versions(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """Current result of a versioned sink: per key, the values of the newest batch."""
     try:
         batches = spark.read.parquet(output_dir)
     except AnalysisException:
         raise ValueError(f"no micro-batch has written to {output_dir} yet") from None
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
-    return batches.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )
+    last = max(int(f.rsplit("batch_id=", 1)[1].split("/")[0]) for f in batches.inputFiles())
+    whole = (last + 1) // COMPACT_EVERY * COMPACT_EVERY - 1
+    return _newest_rows(batches, whole, last, keys)
 
 
-def _run(query_df: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def _run(query_df: DataFrame, output_dir: str, checkpoint_dir: str, keys: Sequence[str]) -> None:
     query = (
         query_df.writeStream.outputMode("update")
-        .foreachBatch(_versioned_sink(output_dir))
+        .foreachBatch(_versioned_sink(output_dir, keys))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -88,8 +100,8 @@ def streaming_weekly_cases(
 ) -> DataFrame:
     """Drain the count files now in ``source_dir`` and return the current weekly cases."""
     stream = weekly_cases_stream(counts_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream, output_dir, checkpoint_dir)
-    return latest_versions(spark, output_dir, ["week", "zip"], ["cases"])
+    _run(stream, output_dir, checkpoint_dir, ["week", "zip"])
+    return latest_versions(spark, output_dir, ["week", "zip"])
 
 
 def streaming_daily_totals(
@@ -101,5 +113,5 @@ def streaming_daily_totals(
 ) -> DataFrame:
     """Drain the count files now in ``source_dir`` and return the current daily totals."""
     stream = daily_totals_stream(counts_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream, output_dir, checkpoint_dir)
-    return latest_versions(spark, output_dir, ["date"], ["case_sum"])
+    _run(stream, output_dir, checkpoint_dir, ["date"])
+    return latest_versions(spark, output_dir, ["date"])

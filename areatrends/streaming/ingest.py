@@ -5,10 +5,13 @@ folder for one report URL) are read as a file stream, one row per file, so a
 report is never split across micro-batches and ``max_files_per_trigger``
 bounds each batch.  Every micro-batch runs the batch ingest
 (``areatrends.plans.ingest.ingest``) against the table as it stands, which
-includes rows written by earlier batches.  The ingest is idempotent: a batch
-replayed after a failure finds its reports' keys stored and appends nothing,
-and rejects are recorded once per capture.  There is no watermark, so an old
-report date that is not stored yet still loads.
+includes rows written by earlier batches.  The first valid report of each
+report date is recorded and keeps its date, so a correction in a later batch is
+ignored as it would be in the same one; the result doesn't depend on how many
+files a batch holds.  The ingest is idempotent: a batch replayed after a failure
+finds its reports' keys stored and appends nothing, and rejects are recorded
+once per capture.  There is no watermark, so an old report date that is not
+stored yet still loads.
 """
 
 from __future__ import annotations
@@ -23,14 +26,16 @@ from areatrends.sources.reports import landed_file_stream, lines_from_files
 DEFAULT_MAX_FILES_PER_TRIGGER = 20
 
 
-def ingest_batch(spark: SparkSession, source_url: str, table: CountsTable, rejects_path: str):
+def ingest_batch(
+    spark: SparkSession, source_url: str, table: CountsTable, rejects_path: str, winners_path: str
+):
     """The ``foreachBatch`` function that ingests one micro-batch of report files."""
 
     def run(files: DataFrame, batch_id: int) -> None:
         lines = lines_from_files(files).withColumn("source_url", F.lit(source_url))
         lines = lines.persist()
         try:
-            ingest(spark, lines, table, rejects_path)
+            ingest(spark, lines, table, rejects_path, winners_path=winners_path)
         finally:
             lines.unpersist()
 
@@ -53,9 +58,10 @@ def incremental_ingest(
     (``availableNow``); otherwise it keeps running and the query is returned.
     """
     files = landed_file_stream(spark, landing_dir, max_files_per_trigger)
+    rejects_path = rejects_path or table.path + "_rejects"
     writer = (
         files.writeStream.foreachBatch(
-            ingest_batch(spark, source_url, table, rejects_path or table.path + "_rejects")
+            ingest_batch(spark, source_url, table, rejects_path, table.path + "_winners")
         )
         .option("checkpointLocation", checkpoint_dir)
     )

@@ -45,3 +45,9 @@ def test_a_left_over_marker_does_not_block_a_writer(scratch):
                 pass
     with single_writer(scratch):
         pass
+
+
+def test_tables_in_stores_without_locks_are_not_written():
+    with pytest.raises(RuntimeError, match="without writer locks"):
+        with single_writer("s3a://bucket/case_counts"):
+            pass

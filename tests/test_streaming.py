@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from helpers import as_set, counts_df, lines_df
 
 from areatrends.operators import series
@@ -42,6 +43,22 @@ def test_weekly_cases_stream_handles_late_rows_and_restarts(spark, scratch):
     )
 
 
+def test_long_streams_are_read_from_their_last_whole_result(spark, scratch, monkeypatch):
+    monkeypatch.setattr(aggregates, "COMPACT_EVERY", 3)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = [(f"2020-06-{d:02}", z, d * z) for d in range(1, 9) for z in (1, 2)]
+    for i, row in enumerate(rows[::2] + rows[1::2]):
+        counts_df(spark, [row]).coalesce(1).write.mode("append").parquet(landing)
+        if i % 2:
+            now = aggregates.streaming_daily_totals(spark, landing, out, os.path.join(scratch, "ck"))
+    expected = as_set(series.daily_totals(counts_df(spark, rows)), "date", "case_sum")
+    assert as_set(now, "date", "case_sum") == expected
+    changed = spark.read.parquet(out).groupBy("batch_id").count()
+    # Eight batches or more; the sixth one holds all days so far, not only its own.
+    sizes = dict(changed.collect())
+    assert sizes[5] > 2 and sizes[6] <= 2
+
+
 HEADER = "Data through {d}, updated 7/1/2020"
 GOOD = ["0,Zip Code,Case Count,Zip Code,Case Count", "1,92101,{a},92102,{b}"]
 
@@ -83,3 +100,28 @@ def test_incremental_ingest_resumes_and_equals_batch(spark, scratch):
     got = as_set(read_counts(spark, table.path), "date", "zip", "cases")
     assert got == as_set(batch_table.read(spark), "date", "zip", "cases")
     assert len(got) == 6
+
+
+@pytest.mark.parametrize("batch", [1, 2, 10])
+def test_incremental_ingest_does_not_depend_on_the_batch_size(spark, scratch, batch):
+    # Report texts and capture ids are made up for the test.
+    other = ["0,Zip Code,Case Count,Zip Code,Case Count", "1,92103,{a},92104,{b}"]
+    reports = {
+        "20200602010000": (HEADER.format(d="6/1/2020"), [x.format(a=1, b=2) for x in GOOD]),
+        # Corrections with other ZIPs: of a report that loads, and of one whose ZIPs are stored.
+        "20200602020000": (HEADER.format(d="6/1/2020"), [x.format(a=3, b=4) for x in other]),
+        "20200603010000": (HEADER.format(d="6/2/2020"), [x.format(a=5, b=6) for x in GOOD]),
+        "20200603020000": (HEADER.format(d="6/2/2020"), [x.format(a=7, b=8) for x in other]),
+    }
+    landing = os.path.join(scratch, "landing")
+    for i, cid in enumerate(sorted(reports)):
+        _land(landing, cid, *reports[cid], stamp=1_600_000_000 + i)
+    table = CountsTable(os.path.join(scratch, "case_counts"))
+    table.create(spark, counts_df(spark, [("2020-06-02", 92101, 9)]))
+    url = "https://health.example/daily-cases-by-zip.pdf"
+    expected = {(dt.date(2020, 6, 2), 92101, 9.0), (dt.date(2020, 6, 1), 92101, 1.0), (dt.date(2020, 6, 1), 92102, 2.0)}
+    for checkpoint in ("first", "replayed"):
+        streaming_ingest.incremental_ingest(
+            spark, landing, url, table, os.path.join(scratch, checkpoint), max_files_per_trigger=batch
+        )
+        assert as_set(table.read(spark), "date", "zip", "cases") == expected
