@@ -99,3 +99,24 @@ def ingest_health(
     return merged.groupBy("source_url", "day").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts]
     )
+
+
+def correction_audit(valid_reports: DataFrame, valid_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Counts of each publisher's newest valid report of a date that differ from the stored ones.
+
+    ``source_url, date, zip, capture_id, reported_cases, stored_cases, change,
+    kind``: ``missing`` when nothing is stored for the date and ZIP, else
+    ``changed``.  Stored ZIPs that the report leaves out give no row.
+    """
+    newest = valid_reports.groupBy("source_url", "date").agg(F.max("capture_id").alias("capture_id"))
+    reported = valid_rows.join(newest, ["source_url", "date", "capture_id"], "left_semi")
+    held = stored.select("date", "zip", F.col("cases").alias("stored_cases"), F.lit(True).alias("held"))
+    compared = reported.join(held, ["date", "zip"], "left")
+    return compared.where(
+        F.col("held").isNull() | ~F.col("cases").eqNullSafe(F.col("stored_cases"))
+    ).select(
+        "source_url", "date", "zip", "capture_id",
+        F.col("cases").alias("reported_cases"), "stored_cases",
+        (F.col("cases") - F.col("stored_cases")).alias("change"),
+        F.when(F.col("held").isNull(), "missing").otherwise("changed").alias("kind"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from areatrends.functions.captures import capture_id, capture_time
 
 DEFAULT_CAP = 100
+REPORT_SUFFIX = "/daily-cases-by-zip.pdf"
 
 
 def with_capture_times(captures: DataFrame) -> DataFrame:
@@ -141,3 +142,29 @@ def capture_fetch_list(
     return firsts.where(F.col("status") == 200).select(
         "capture_id", "capture_ts", "url", "digest"
     )
+
+
+def refetch_list(captures: DataFrame, lines: DataFrame, suffix: str = REPORT_SUFFIX) -> DataFrame:
+    """Report contents that the archive lists but that never landed, with the capture to fetch.
+
+    A content is a digest of one report URL; it has landed when any of its
+    captures has report lines.  Output: ``source_url, digest, captures``
+    (distinct archive URLs) and ``url, capture_id`` of the earliest capture that
+    was fetched with HTTP 200, or of the earliest of all when none was.
+    """
+    timed = with_capture_times(captures.where(F.col("original").endswith(suffix))).where(
+        F.col("capture_ts").isNotNull()
+    )
+    landed = lines.select(F.col("source_url").alias("original"), "capture_id").distinct()
+    marked = timed.join(landed.withColumn("landed", F.lit(True)), ["original", "capture_id"], "left")
+    failed = F.when(F.col("status") == 200, 0).otherwise(1)
+    return (
+        marked.groupBy("original", "digest")
+        .agg(
+            F.count_distinct("url").alias("captures"),
+            F.min(F.struct(failed.alias("failed"), "capture_ts", "url", "capture_id")).alias("first"),
+            F.max("landed").alias("landed"),
+        )
+        .where(F.col("landed").isNull())
+        .select(F.col("original").alias("source_url"), "digest", "captures", "first.url", "first.capture_id")
+    )

@@ -148,3 +148,82 @@ def overall_weekly_rate(totals: DataFrame, covered: DataFrame) -> DataFrame:
     return totals.select(
         "week", "cases", per_100k(F.col("cases"), pop).alias("cases_per_100k")
     )
+
+
+def seven_day_incidence(
+    counts: DataFrame, population: DataFrame, denylist: Sequence[int] = DEFAULT_DENYLIST
+) -> DataFrame:
+    """``date, zip, base_date, new_cases, cases_per_100k``: growth over about seven days.
+
+    Every stored total is compared with the ZIP's latest one that is at least
+    seven days older.  When days are missing the span is longer, and the rate
+    is scaled back to seven days.  Growth is negative after a downward
+    revision.  Totals without an older one to compare with drop out.
+    """
+    known = zip_denylist(counts.where(F.col("cases").isNotNull()), denylist)
+    a_week_before = (
+        Window.partitionBy("zip").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -7)
+    )
+    base = F.max(F.struct("date", "cases")).over(a_week_before)
+    grown = known.withColumn("base", base).where(F.col("base").isNotNull())
+    grown = grown.withColumn("new_cases", F.col("cases") - F.col("base.cases"))
+    weekly = F.col("new_cases") * 7 / F.datediff("date", "base.date")
+    return grown.join(population, "zip", "left").select(
+        "date", "zip", F.col("base.date").alias("base_date"), "new_cases",
+        per_100k(weekly, F.col("population")).alias("cases_per_100k"),
+    )
+
+
+def rate_change_alerts(rates: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Weekly rates of more than ``factor`` times the ZIP's rate of the week before.
+
+    ``week, zip, cases, cases_per_100k, previous_per_100k, ratio``.  A ZIP
+    without a rate in the week before raises no alert, so a gap in reporting is
+    never taken for a rise.  After a week without cases any case is a rise,
+    with a NULL ratio.  Cases are compared rather than rates, because a ZIP's
+    population is the same in both weeks and whole numbers compare exactly.
+    """
+    per_zip = Window.partitionBy("zip").orderBy("week")
+    last = F.lag(F.struct("week", "cases", "cases_per_100k")).over(per_zip)
+    paired = rates.where(F.col("cases_per_100k").isNotNull()).withColumn("last", last)
+    before = F.col("last.cases_per_100k")
+    return paired.where(
+        (F.col("last.week") == F.date_sub("week", 7))
+        & (F.col("cases") > F.lit(float(factor)) * F.col("last.cases"))
+    ).select(
+        "week", "zip", "cases", "cases_per_100k", before.alias("previous_per_100k"),
+        F.when(before > 0, F.col("cases_per_100k") / before).alias("ratio"),
+    )
+
+
+def community_weekly_rates(
+    rates: DataFrame, population: DataFrame, boundaries: DataFrame
+) -> DataFrame:
+    """``community, week, zips, cases, population, cases_per_100k`` per named community.
+
+    A community's members are the ZIPs of its boundary features that have
+    weekly rates and residents; a ZIP whose features name several communities
+    belongs to each.  Names are compared trimmed and in lower case.  The
+    population is that of all members, also in weeks when some don't report.
+    """
+    name = F.lower(F.regexp_replace("community", r"^\s+|\s+$", ""))
+    named = boundaries.select("zip", name.alias("community")).where("zip is not null and community <> ''")
+    populated = population.where(F.col("population") > 0)
+    members = (
+        rates.join(populated, "zip")
+        .join(named.distinct(), "zip")
+        .select("community", "week", "zip", "cases", "population")
+    )
+    residents = (
+        members.select("community", "zip", "population")
+        .distinct()
+        .groupBy("community")
+        .agg(F.sum("population").alias("population"))
+    )
+    weekly = members.groupBy("community", "week").agg(
+        F.count("*").alias("zips"), F.sum("cases").alias("cases")
+    )
+    return weekly.join(residents, "community").select(
+        "community", "week", "zips", "cases", "population",
+        per_100k(F.col("cases"), F.col("population")).alias("cases_per_100k"),
+    )

@@ -82,6 +82,14 @@ def capture_fetch_list(
     )
 
 
+
+def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report contents of all publishers that never landed, to be fetched again."""
+    return ops.refetch_list(
+        tables.archive_captures(spark, tables_dir), tables.report_lines(spark, tables_dir)
+    )
+
+
 # Reference SQL (DuckDB) over the input tables, with the jobs' default parameters.
 
 CAPTURE_IDS_SQL = """
@@ -138,3 +146,22 @@ c AS (
 )
 SELECT capture_id, capture_ts, url, digest FROM c WHERE status = 200
 """
+
+REPORTS_NEVER_LANDED_SQL = f"""
+WITH t AS ({CAPTURE_IDS_SQL.replace('SELECT url,', 'SELECT *,', 1)}),
+r AS (SELECT * FROM t WHERE original LIKE '%/daily-cases-by-zip.pdf' AND capture_ts IS NOT NULL),
+landed AS (
+  SELECT DISTINCT original, digest FROM r
+  WHERE (original, capture_id) IN (SELECT (source_url, capture_id) FROM report_lines)
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY original, digest
+    ORDER BY CASE WHEN status = 200 THEN 0 ELSE 1 END, capture_ts, url) AS rn
+  FROM r
+),
+urls AS (SELECT original, digest, count(DISTINCT url) AS captures FROM r GROUP BY original, digest)
+SELECT original AS source_url, digest, captures, url, capture_id
+FROM ranked JOIN urls USING (original, digest) ANTI JOIN landed USING (original, digest)
+WHERE rn = 1
+"""

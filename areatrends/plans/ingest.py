@@ -201,6 +201,11 @@ def backfill_ingest(
     return table.read(spark)
 
 
+def latest_capture_day(lines: DataFrame) -> dt.date | None:
+    """The last day on which a landed report was captured; None without reports."""
+    return lines.agg(F.max(capture_day(F.col("capture_id")))).first()[0]
+
+
 def single_day_replay(
     spark: SparkSession,
     tables_dir: str,
@@ -215,7 +220,7 @@ def single_day_replay(
     """
     lines = tables.report_lines(spark, tables_dir)
     if day is None:
-        day = lines.agg(F.max(capture_day(F.col("capture_id")))).first()[0]
+        day = latest_capture_day(lines)
     todays = lines.where(capture_day(F.col("capture_id")) == F.lit(day))
     staged = stage_reports(spark, todays)
     table = table or working_table(spark, tables_dir)
@@ -369,6 +374,42 @@ def publisher_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a publisher's newest report of a date differs from what an ingest stores.
+
+    The ingest keeps the first report of a date and ignores corrections; this
+    job shows them and changes nothing.
+    """
+    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
+    counts = tables.case_counts(spark, tables_dir)
+    accepted = ingest_ops.accepted_rows(staged.valid_reports(), staged.rows, counts)
+    stored = counts.unionByName(accepted.select("date", "zip", "cases"))
+    return audit_ops.correction_audit(staged.valid_reports(), staged.rows, stored)
+
+
+def first_daily_run(
+    spark: SparkSession,
+    tables_dir: str,
+    seed_csv_path: str,
+    table: CountsTable | None = None,
+    source: str | None = None,
+    as_of: dt.date | None = None,
+    seed_only: bool = False,
+) -> DataFrame:
+    """The daily job on a new installation; returns the whole table afterwards.
+
+    An absent table is created and filled from the seed CSV; one that exists is
+    not seeded again.  Then the daily run loads new reports up to ``as_of`` (the
+    latest capture day of the landed reports by default), unless ``seed_only``.
+    """
+    table = table or CountsTable(new_work_dir(spark, "counts") + "/case_counts", private=True)
+    table.create(spark, store.seed_csv_load(spark, seed_csv_path))
+    if not seed_only:
+        as_of = as_of or latest_capture_day(tables.report_lines(spark, tables_dir))
+        daily_ingest_run(spark, tables_dir, source, as_of, table=table)
+    return table.read(spark)
+
+
 def snapshot_export(
     spark: SparkSession, tables_dir: str, export_path: str | None = None
 ) -> DataFrame:
@@ -387,13 +428,12 @@ def table_bootstrap(
 ) -> DataFrame:
     """Create the table if absent, seeded from the CSV unless in backfill mode.
 
-    An existing table is left unchanged.  Returns the table's rows, or none
-    with ``seed_only``, when the caller wants the table and nothing more.
+    An existing table is left unchanged.  Returns the table's rows.  This step
+    loads no reports, so ``seed_only`` changes nothing here; it is taken so that
+    a run's options can be passed on as they are.
     """
     seed = None if backfill else store.seed_csv_load(spark, seed_csv_path)
     store.create_table(spark, table_path, seed)
-    if seed_only:
-        return spark.createDataFrame([], schemas.COUNTS)
     return store.read_counts(spark, table_path)
 
 
@@ -503,3 +543,15 @@ FROM keys k
 LEFT JOIN caps c USING (source_url, day)
 LEFT JOIN rep r USING (source_url, day)
 LEFT JOIN ld l USING (source_url, day)"""
+
+CORRECTED_COUNTS_SQL = f"""WITH stored AS ({TABLE_AFTER_APPEND_SQL}),
+{PARSE_CTES},
+newest AS (
+  SELECT source_url, report_date, max(capture_id) AS capture_id
+  FROM verdict WHERE reason IS NULL GROUP BY source_url, report_date
+)
+SELECT t.source_url, t.date, t.zip, t.capture_id, t.cases AS reported_cases,
+       s.cases AS stored_cases, t.cases - s.cases AS change,
+       CASE WHEN s.zip IS NULL THEN 'missing' ELSE 'changed' END AS kind
+FROM typed t JOIN newest USING (capture_id) LEFT JOIN stored s ON s.date = t.date AND s.zip = t.zip
+WHERE s.zip IS NULL OR t.cases IS DISTINCT FROM s.cases"""

@@ -88,7 +88,7 @@ def area_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MAP_CTES = """
 b AS (
-  SELECT CASE WHEN regexp_full_match(trim(zip), '[0-9]+(\\.0*)?')
+  SELECT CASE WHEN regexp_full_match(trim(zip), '[0-9]+(\\.0+)?')
               THEN try_cast(regexp_extract(trim(zip), '^([0-9]+)', 1) AS INTEGER) END AS zip,
          trim(zip) AS zip_text, community, geometry
   FROM zip_boundaries

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areatrends.operators import rates as ops
 from areatrends.operators import series
 from areatrends.sources import tables
+from areatrends.sources.boundaries import normalize_boundaries
 
 
 def weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +89,23 @@ def overall_weekly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.overall_weekly_rate(series.weekly_totals(weekly(spark, tables_dir)), covered)
 
 
+
+def seven_day_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases per 100,000 residents over the last seven days, per ZIP and stored date."""
+    return ops.seven_day_incidence(tables.case_counts(spark, tables_dir), population(spark, tables_dir))
+
+
+def rate_change_alerts(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    """ZIPs whose weekly rate rose by more than ``factor`` over the week before."""
+    return ops.rate_change_alerts(rates(spark, tables_dir), factor)
+
+
+def community_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases and rate per 100,000 residents of each named community."""
+    features = normalize_boundaries(tables.zip_boundaries(spark, tables_dir))
+    return ops.community_weekly_rates(rates(spark, tables_dir), population(spark, tables_dir), features)
+
+
 # Reference SQL (DuckDB).  The shared CTEs follow the job defaults: 2019
 # population, PO-box ZIPs 92092 and 92168.
 
@@ -160,3 +178,39 @@ SELECTABLE_ZIPS_SQL = f"WITH {RATES_CTES} SELECT DISTINCT zip FROM rates"
 COVERED_POPULATION_SQL = f"WITH {RATES_CTES} SELECT zips, population FROM covered"
 
 POOLED_WEEKLY_RATE_SQL = f"WITH {RATES_CTES} SELECT week, cases, cases_per_100k FROM overall"
+
+GROWTH_OVER_SEVEN_DAYS_SQL = f"""WITH {RATES_CTES},
+known AS (SELECT * FROM case_counts WHERE cases IS NOT NULL AND zip NOT IN (92092, 92168)),
+based AS (
+  SELECT c.date, c.zip, b.date AS base_date, c.cases - b.cases AS new_cases
+  FROM known c ASOF JOIN known b ON b.zip = c.zip AND c.date - 7 >= b.date
+)
+SELECT date, zip, base_date, new_cases,
+       CASE WHEN population > 0
+            THEN new_cases * 7 / date_diff('day', base_date, date) / (population / CAST(100000 AS DOUBLE))
+       END AS cases_per_100k
+FROM based LEFT JOIN pop USING (zip)"""
+
+DOUBLED_WEEKLY_RATES_SQL = f"""WITH {RATES_CTES}
+SELECT r.week, r.zip, r.cases, r.cases_per_100k, b.cases_per_100k AS previous_per_100k,
+       CASE WHEN b.cases_per_100k > 0 THEN r.cases_per_100k / b.cases_per_100k END AS ratio
+FROM rates r JOIN rates b ON b.zip = r.zip AND b.week = r.week - 7
+WHERE b.cases_per_100k IS NOT NULL AND r.cases > 2 * b.cases"""
+
+COMMUNITY_WEEKLY_RATES_SQL = f"""WITH {RATES_CTES},
+named AS (
+  SELECT DISTINCT try_cast(regexp_extract(trim(zip), '^([0-9]+)(\\.0+)?$', 1) AS INTEGER) AS zip,
+         lower(trim(community)) AS community
+  FROM zip_boundaries WHERE trim(community) <> ''
+),
+members AS (
+  SELECT DISTINCT community, zip, population
+  FROM named JOIN withpop USING (zip) WHERE population > 0
+),
+residents AS (
+  SELECT community, CAST(sum(population) AS BIGINT) AS population FROM members GROUP BY community
+)
+SELECT community, week, count(*) AS zips, sum(cases) AS cases, any_value(r.population) AS population,
+       sum(cases) / (any_value(r.population) / CAST(100000 AS DOUBLE)) AS cases_per_100k
+FROM members JOIN rates USING (zip) JOIN residents r USING (community)
+GROUP BY community, week"""

@@ -53,7 +53,9 @@ def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _staged_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def staged_inputs(
+    spark: SparkSession, weekly_cases: DataFrame, pop: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Weekly cases, population per ZIP and cleaned rates, each computed once.
 
     The trend needs the weekly aggregate in several branches (uncleaned
@@ -61,13 +63,12 @@ def _staged_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     table is scanned and aggregated once.  Both staged tables hold one row
     per week and ZIP at most.
     """
-    weekly_once = _staged(spark, weekly(spark, tables_dir), "weekly-cases")
-    pop = population(spark, tables_dir)
+    weekly_once = _staged(spark, weekly_cases, "weekly-cases")
     cleaned = _staged(spark, rate_ops.weekly_rates(weekly_once, pop), "weekly-rates")
     return weekly_once, pop, cleaned
 
 
-def _trend(weekly_once: DataFrame, pop: DataFrame, cleaned: DataFrame) -> DataFrame:
+def trend_of(weekly_once: DataFrame, pop: DataFrame, cleaned: DataFrame) -> DataFrame:
     filled = ops.weekly_gap_fill(cleaned)
     covered = rate_ops.covered_population(cleaned, pop)
     overall = rate_ops.overall_weekly_rate(series.weekly_totals(weekly_once), covered)
@@ -76,7 +77,7 @@ def _trend(weekly_once: DataFrame, pop: DataFrame, cleaned: DataFrame) -> DataFr
 
 def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week: q10, q25, pooled rate, q75, q90 over all ZIPs."""
-    return _trend(*_staged_inputs(spark, tables_dir))
+    return trend_of(*staged_inputs(spark, weekly(spark, tables_dir), population(spark, tables_dir)))
 
 
 SMALLEST = "smallest"
@@ -103,10 +104,12 @@ def zip_trend_with_bands(
     spark: SparkSession, tables_dir: str, zips: int | Iterable[int] | str | None = SMALLEST
 ) -> DataFrame:
     """Chosen ZIPs' series beside the all-ZIP bands; by default the smallest selectable ZIP."""
-    weekly_once, pop, cleaned = _staged_inputs(spark, tables_dir)
+    weekly_once, pop, cleaned = staged_inputs(
+        spark, weekly(spark, tables_dir), population(spark, tables_dir)
+    )
     chosen = _chosen_zips(cleaned, zips)
     selected = ops.selected_zip_series(ops.weekly_gap_fill(cleaned), chosen)
-    return ops.zip_trend_with_bands(selected, _trend(weekly_once, pop, cleaned))
+    return ops.zip_trend_with_bands(selected, trend_of(weekly_once, pop, cleaned))
 
 
 # Reference SQL (DuckDB), job defaults as in ``RATES_CTES``.

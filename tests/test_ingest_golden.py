@@ -10,6 +10,8 @@ import datetime as dt
 import pytest
 from helpers import REPORT_URL, as_set, counts_df, lines_df
 
+from areatrends import schemas
+from areatrends.operators import audit, captures
 from areatrends.operators.reports import ReportParse
 from areatrends.plans import ingest
 from areatrends.plans.staging import stage_reports
@@ -164,3 +166,42 @@ def test_staged_reports_match_the_parse(spark):
     assert as_set(staged.rows, "date", "zip", "cases") == EXPECTED
     assert as_set(staged.listed_ids([]).rows, "zip") == set()
     assert REPORT_URL in {r.source_url for r in staged.reports.collect()}
+
+
+def test_correction_audit_shows_what_the_newest_report_changes(spark):
+    later = ["0,Zip Code,Case Count,Zip Code,Case Count", '1,92101,"1,240",92103,56', "2,92104,9,Unknown,3"]
+    staged = stage_reports(
+        spark, lines_df(spark, {"20200608010101": (HEADER, BASE), "20200609010101": (HEADER, later)})
+    )
+    stored = counts_df(
+        spark, [("2020-06-07", 92101, 1234), ("2020-06-07", 92102, 8), ("2020-06-07", 92103, None)]
+    )
+    found = audit.correction_audit(staged.valid_reports(), staged.rows, stored)
+    assert as_set(found, "zip", "capture_id", "reported_cases", "stored_cases", "change", "kind") == {
+        (92101, "20200609010101", 1240.0, 1234.0, 6.0, "changed"),
+        (92103, "20200609010101", 56.0, None, None, "changed"),
+        (92104, "20200609010101", 9.0, None, None, "missing"),
+    }
+
+
+def test_refetch_list_names_the_capture_to_fetch(spark):
+    def capture(ts, digest, status, url=REPORT_URL):
+        return (f"https://archive.example/web/{ts}/{url}", url, None, status, digest, None)
+
+    other = REPORT_URL.replace("health", "other")
+    rows = [
+        capture("20200601000000", "A", 503), capture("20200602000000", "A", 200),  # landed below
+        capture("20200603000000", "B", None), capture("20200604000000", "B", 200),
+        capture("20200605000000", "C", 404), capture("20200606000000", "C", None),
+        capture("20200602000000", "A", 200, other),  # the same content of another publisher
+        capture("20200607000000", "D", 200, "https://health.example/index.html"),
+        capture("2020", "E", 200),
+    ]
+    captures_listed = spark.createDataFrame(rows + rows[2:4], schemas.ARCHIVE_CAPTURES)
+    found = captures.refetch_list(captures_listed, lines_df(spark, {"20200602000000": (HEADER, BASE)}))
+    assert as_set(found, "source_url", "digest", "captures", "capture_id") == {
+        (REPORT_URL, "B", 2, "20200604000000"),
+        (REPORT_URL, "C", 2, "20200605000000"),
+        (other, "A", 1, "20200602000000"),
+    }
+    assert found.count() == 3

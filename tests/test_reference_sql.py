@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from areatrends.plans import captures, ingest, maps, rates, reports, series, trends
+from areatrends.plans import captures, ingest, maps, nightly, rates, reports, series, trends
 
 TABLES = ("archive_captures", "report_lines", "case_counts", "population_estimates", "zip_boundaries")
 
@@ -83,6 +83,12 @@ CASES = {
     "revision_audit": (series.revision_audit, series.FALLING_TOTALS_SQL),
     "weekly_zip_ranks": (trends.weekly_zip_ranks, trends.WEEKLY_ZIP_RANKS_SQL),
     "publisher_ingest_health": (ingest.publisher_ingest_health, ingest.INGEST_HEALTH_SQL),
+    "seven_day_incidence": (rates.seven_day_incidence, rates.GROWTH_OVER_SEVEN_DAYS_SQL),
+    "rate_change_alerts": (rates.rate_change_alerts, rates.DOUBLED_WEEKLY_RATES_SQL),
+    "community_weekly_rates": (rates.community_weekly_rates, rates.COMMUNITY_WEEKLY_RATES_SQL),
+    "refetch_list": (captures.refetch_list, captures.REPORTS_NEVER_LANDED_SQL),
+    "correction_audit": (ingest.correction_audit, ingest.CORRECTED_COUNTS_SQL),
+    "nightly_refresh": (nightly.nightly_refresh, nightly.TREND_AFTER_INGEST_SQL),
 }
 
 

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from areatrends.plans import ingest, trends
+from areatrends.plans import ingest, nightly, trends
+from areatrends.sources import tables
+from areatrends.sources.counts import CountsTable, export_seed_csv
 
 
 def test_catch_up_equals_repeated_daily_runs(spark, data_root):
@@ -61,3 +63,29 @@ def test_daily_run_modes(spark, data_root):
     appended = ingest.daily_ingest_run(spark, sf, as_of=as_of, table=table)
     assert table.read(spark).count() == before + appended.count()
     assert ingest.daily_ingest_run(spark, sf, as_of=as_of, table=table).count() == 0
+
+
+def test_first_daily_run_seeds_once_then_loads(spark, data_root, scratch):
+    sf = f"{data_root}/sf0.001"
+    stored = tables.case_counts(spark, sf)
+    export_seed_csv(stored, f"{scratch}/seed")
+    table = CountsTable(f"{scratch}/case_counts")
+    seeded = ingest.first_daily_run(spark, sf, f"{scratch}/seed", table, seed_only=True)
+    before = {tuple(r) for r in seeded.collect()}
+    assert before == {tuple(r) for r in stored.collect()}
+    after = ingest.first_daily_run(spark, sf, f"{scratch}/seed", table).collect()
+    assert before < {tuple(r) for r in after}
+    assert len({(r.date, r.zip) for r in after}) == len(after)
+
+
+def test_nightly_refresh_again_gives_the_same_tables(spark, data_root, scratch):
+    sf = f"{data_root}/sf0.001"
+    table = ingest.working_table(spark, sf)
+    first = nightly.nightly_refresh(spark, sf, table, f"{scratch}/first").collect()
+    size = table.read(spark).count()
+    second = nightly.nightly_refresh(spark, sf, table, f"{scratch}/second").collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert table.read(spark).count() == size
+    for name in ("choropleth_table", "available_zips"):
+        one, two = (spark.read.parquet(f"{scratch}/{run}/{name}") for run in ("first", "second"))
+        assert one.count() and one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()

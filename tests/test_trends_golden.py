@@ -168,3 +168,55 @@ def test_ordered_outputs(spark, sf001):
     assert keys == sorted(keys) and len(keys) > 0
     days = [r.date for r in series.daily_delta(series.daily_totals(counts_df(spark, ROWS))).orderBy("date").collect()]
     assert days == sorted(days)
+
+
+def test_seven_day_incidence_compares_with_the_latest_total_a_week_old(counts, population):
+    found = rates.seven_day_incidence(counts, population)
+    got = {(r.date.day, r.zip): (r.base_date.day, r.new_cases, r.cases_per_100k) for r in found.collect()}
+    assert got == {
+        (8, 92101): (1, 15.0, 30.0),
+        (14, 92101): (7, 20.0, 40.0),
+        (15, 92101): (8, 16.0, 32.0),
+        (16, 92101): (8, 20.0, 35.0),  # eight days, scaled back to seven
+        (15, 92102): (7, 12.0, 42.0),
+        (16, 92102): (7, 10.0, pytest.approx(280 / 9)),
+    }
+
+
+def test_seven_day_incidence_keeps_revisions_and_unknown_populations(spark, population):
+    counts = counts_df(
+        spark,
+        [("2020-06-01", 92101, 50), ("2020-06-02", 92101, None), ("2020-06-08", 92101, 40),
+         ("2020-06-09", 92101, None), ("2020-06-01", 7, 1), ("2020-06-08", 7, 2)],
+    )
+    found = rates.seven_day_incidence(counts, population)
+    assert as_set(found, "zip", "new_cases", "cases_per_100k") == {(92101, -10.0, -20.0), (7, 1.0, None)}
+
+
+def test_rate_alerts_need_a_rise_above_the_factor_in_adjoining_weeks(spark, counts, population):
+    weekly = rates.weekly_rates(series.weekly_cases_by_zip(counts), population)
+    assert rates.rate_change_alerts(weekly, 1.5).count() == 0  # 92101 rises by exactly 1.5
+    alert = rates.rate_change_alerts(weekly, 1.4).collect()
+    assert [tuple(r) for r in alert] == [(W2, 92101, 15.0, 30.0, 20.0, 1.5)]
+    after_zero = spark.createDataFrame(
+        [(W1, 1, 0.0, 0.0), (W2, 1, 1.0, 2.0), (W1, 2, 1.0, 1.0), (W3, 2, 9.0, 9.0), (W2, 2, 5.0, None)],
+        "week DATE, zip INT, cases DOUBLE, cases_per_100k DOUBLE",
+    )
+    assert as_set(rates.rate_change_alerts(after_zero), "week", "zip", "ratio") == {(W2, 1, None)}
+
+
+def test_communities_pool_their_zips_once(spark, counts, population):
+    weekly = rates.weekly_rates(series.weekly_cases_by_zip(counts), population)
+    features = spark.createDataFrame(
+        [(92101, " Old Town "), (92101, "OLD TOWN"), (92102, "old town"), (92104, "Old Town"),
+         (92102, "Río"), (92103, " "), (92103, None), (None, "Old Town"), (5, "Nowhere")],
+        "zip INT, community STRING",
+    )
+    found = rates.community_weekly_rates(weekly, population, features)
+    got = {(r.community, r.week): (r.zips, r.cases, r.population) for r in found.collect()}
+    assert got == {
+        ("old town", W1): (2, 13.0, 75000), ("old town", W2): (1, 15.0, 75000),
+        ("old town", W3): (2, 6.0, 75000),
+        ("río", W1): (1, 3.0, 25000), ("río", W3): (1, 2.0, 25000),
+    }
+    assert found.where("community = 'old town' and week = '2020-06-08'").first().cases_per_100k == 20.0
