@@ -1,19 +1,28 @@
 """Quality rules whose cut-offs carry a guarantee against rejecting good documents.
 
 Fixed floors reject documents that are too short or mostly repeat themselves.
-Beyond them, each score (symbols, repeated lines, repeated wording, long
-words) has a cut-off per stratum, such as per language.  Cut-offs are chosen
-on labelled documents: a cut-off is allowed only if an exact binomial test
-shows that it rejects at most a set share of the stratum's good documents.
-All cut-offs of all scores and strata are tested together with a Bonferroni
-correction, and the scores share the allowed rate between them, so with
+Beyond them, one score tells how far a document goes towards or beyond the
+usual limits of symbols, repeated lines, repeated wording and long words; the
+worst of the four counts.  The score has a cut-off per stratum, such as per
+language, chosen on labelled documents: a cut-off is allowed only if an exact
+binomial test shows that it rejects at most a set share of the stratum's good
+documents above the floors.
+
+Cut-offs are tested from the mildest on, up to the first that fails.  That
+order is fixed before any label is seen, so each test may use the stratum's
+whole error, and only the strata share the error between them: with
 probability ``1 - error`` every stratum loses at most ``max_false_rejection``
 of its good documents.  Among the allowed cut-offs, the one that rejects most
 labelled bad documents wins, then the mildest.
 
+A stratum needs ``log(error / strata) / log(1 - max_false_rejection)`` labelled
+good documents to get a cut-off: 299 if it is the only one, 437 if there are
+four, with the default values.  With fewer, not even a cut-off that rejects none
+of them passes the test.
+
 Defined results: a null text has no words and is rejected as too short; a null
 stratum is a stratum of its own; a stratum with too few labels, or none, gets
-no cut-offs and keeps every document above the floors; labels with a null id
+no cut-off and keeps every document above the floors; labels with a null id
 or value are ignored, and an id with several labels counts as bad if one is.
 Repeated rows are judged alike.  Everything runs in Spark's own expressions.
 """
@@ -32,10 +41,13 @@ from areatrends.llm.words import WORD, let, word_array
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Scores are cut at multiples of 1/CUTS, from 0 to 1.
-CUTS = 50
-# A mean word length of this many characters scores 1.
-LONGEST_MEAN_WORD = 25
+# Usual limits of ordinary prose, at which a measure scores 1.
+SYMBOLS_PER_WORD = 0.1
+REPEATED_LINES = 0.3
+MEAN_WORD_LENGTH = 10
+# Scores are counted in steps of 1/STEPS, up to HIGHEST.
+STEPS = 10
+HIGHEST = 10
 
 
 def repeated_word_count(words: Column) -> Column:
@@ -110,18 +122,16 @@ def below_floor(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | too_repetitive
 
 
-def _scores(m: Column) -> dict[str, Column]:
-    """Scores from 0 (good) to 1, each a ratio of two measures."""
-
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.least(F.lit(1.0), part / F.greatest(whole, F.lit(1)))
-
-    return {
-        "symbols": ratio(m["n_symbols"], m["word_chars"]),
-        "dup_lines": ratio(m["n_dup_lines"], m["n_lines"]),
-        "repeats": ratio(m["n_repeat_words"], m["n_words"]),
-        "word_length": ratio(m["word_chars"], LONGEST_MEAN_WORD * m["n_words"]),
-    }
+def score(m: Column) -> Column:
+    """The greatest of the measures ``m`` relative to their usual limits, in steps of 1/``STEPS``."""
+    words, lines = F.greatest(m["n_words"], F.lit(1)), F.greatest(m["n_lines"], F.lit(1))
+    worst = F.greatest(
+        m["n_symbols"] / (SYMBOLS_PER_WORD * words),
+        m["n_dup_lines"] / (REPEATED_LINES * lines),
+        100 * m["n_repeat_words"] / (MAX_REPEATED_PERCENT * words),
+        m["word_chars"] / (MEAN_WORD_LENGTH * words),
+    )
+    return F.floor(STEPS * F.least(worst, F.lit(HIGHEST))).cast("int")
 
 
 def binomial_cdf(k: Column, n: Column, p: float) -> Column:
@@ -148,67 +158,49 @@ def choose_cutoffs(
     max_false_rejection: float = 0.01,
     error: float = 0.05,
 ) -> DataFrame:
-    """Cut-offs per stratum from labelled documents: ``stratum``, one column per score.
+    """Cut-offs per stratum from labelled documents: ``stratum`` and ``cutoff``.
 
     ``measured`` has ``doc_id``, ``stratum`` and ``m`` (``text_measures``);
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  A null cut-off
-    rejects nothing.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Documents whose
+    ``score`` reaches the cut-off are to go; a stratum without one has no row.
     """
     votes = (
         labels.where("doc_id is not null and quality is not null")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
     )
-    scores = _scores(F.col("m"))
-    cells = F.array(
-        *(
-            F.struct(F.lit(k).alias("score"), F.ceil(v * CUTS).cast("int").alias("cell"))
-            for k, v in scores.items()
-        )
-    )
-    # How many good and bad documents each cut-off in 0..CUTS-1 rejects: those in higher cells.
     counts = (
         measured.where(~below_floor(F.col("m")))
         .join(votes, "doc_id")
-        .select("stratum", "quality", F.explode(cells).alias("c"))
-        .groupBy("stratum", F.col("c.score").alias("score"), F.col("c.cell").alias("cell"))
+        .groupBy("stratum", score(F.col("m")).alias("cutoff"))
         .agg(
             F.count_if(F.col("quality") == 1).alias("good"),
             F.count_if(F.col("quality") == 0).alias("bad"),
         )
     )
-    grid = counts.select("stratum", "score").distinct()
-    grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(CUTS))).alias("cell"))
-    group = Window.partitionBy("stratum", "score")
-    above = group.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
-    counted = (
-        counts.unionByName(grid.select("*", F.lit(0).alias("good"), F.lit(0).alias("bad")))
-        .groupBy("stratum", "score", "cell")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        .select(
-            "stratum",
-            "score",
-            "cell",
-            F.sum("good").over(group).alias("n_good"),
-            F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_out"),
-            F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_out"),
-        )
+    # How many good and bad documents each cut-off rejects.
+    group = Window.partitionBy("stratum")
+    reached = group.orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = counts.select(
+        "stratum",
+        "cutoff",
+        F.sum("good").over(group).alias("n_good"),
+        F.sum("good").over(reached).alias("good_out"),
+        F.sum("bad").over(reached).alias("bad_out"),
     )
-    rate = max_false_rejection / len(scores)
     n_strata = counts.agg(F.count_distinct(F.struct("stratum")).alias("n_strata"))
-    level = F.lit(error) / (F.greatest("n_strata", F.lit(1)) * len(scores) * (CUTS + 1))
+    level = F.lit(error) / F.greatest("n_strata", F.lit(1))
+    # A stricter cut-off rejects no fewer good documents, so after the first failure all fail.
     # Above the allowed rate the test cannot pass, so its sum stays short.
     passes = F.when(
-        F.col("good_out") < rate * F.col("n_good"),
-        binomial_cdf(F.col("good_out"), F.col("n_good"), rate) <= level,
+        F.col("good_out") < max_false_rejection * F.col("n_good"),
+        binomial_cdf(F.col("good_out"), F.col("n_good"), max_false_rejection) <= level,
     )
-    best = F.max_by(F.col("cell") / CUTS, F.struct("bad_out", "cell"))
     return (
         counted.join(F.broadcast(n_strata))  # one row
         .where(passes & (F.col("bad_out") > 0))
         .groupBy("stratum")
-        .pivot("score", list(scores))
-        .agg(best)
+        .agg(F.max_by("cutoff", F.struct("bad_out", "cutoff")).alias("cutoff"))
     )
 
 
@@ -217,24 +209,19 @@ def measure(docs: DataFrame, stratum: str = "lang", text: str = "text") -> DataF
     return docs.select("doc_id", docs[stratum].alias("stratum"), text_measures(docs[text]).alias("m"))
 
 
-def passes_cutoffs(m: Column, cutoffs: Column) -> Column:
-    """Whether no score of ``m`` exceeds its cut-off in the struct ``cutoffs``."""
-    over = [F.coalesce(v > cutoffs[k], F.lit(False)) for k, v in _scores(m).items()]
-    return ~F.greatest(*over) if len(over) > 1 else ~over[0]
+def is_good(m: Column, cutoff: Column) -> Column:
+    """Whether the measures ``m`` pass the floors and stay below ``cutoff``, if there is one."""
+    return ~below_floor(m) & F.coalesce(score(m) < cutoff, F.lit(True))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` (a floor) and ``kept`` (floors and cut-offs)."""
-    names = [c for c in cutoffs.columns if c != "stratum"]
-    limits = cutoffs.select(
-        F.col("stratum").alias("of_stratum"), F.struct(*names).alias("limits")
-    )
+    limits = cutoffs.toDF("of_stratum", "cutoff")
     joined = measured.join(limits, F.col("stratum").eqNullSafe(F.col("of_stratum")), "left")
-    failed = below_floor(F.col("m"))
     return joined.select(
         *measured.columns,
-        failed.alias("base_failed"),
-        (~failed & passes_cutoffs(F.col("m"), F.col("limits"))).alias("kept"),
+        below_floor(F.col("m")).alias("base_failed"),
+        is_good(F.col("m"), F.col("cutoff")).alias("kept"),
     )
 
 
@@ -252,12 +239,7 @@ def filter_by_quality(
     """
     measured = staged(measure(docs, stratum, text), "quality-measures")
     cutoffs = staged(choose_cutoffs(measured, labels, **risk), "cutoffs")
-    key, limits_name = unused_name(docs, "of_stratum"), unused_name(docs, "limits")
-    names = [c for c in cutoffs.columns if c != "stratum"]
-    limits = cutoffs.select(F.col("stratum").alias(key), F.struct(*names).alias(limits_name))
-    joined = docs.join(limits, docs[stratum].eqNullSafe(limits[key]), "left")
-    keep = let(
-        text_measures(docs[text]),
-        lambda m: ~below_floor(m) & passes_cutoffs(m, F.col(limits_name)),
-    )
+    key, limit = unused_name(docs, "of_stratum"), unused_name(docs, "cutoff")
+    joined = docs.join(cutoffs.toDF(key, limit), docs[stratum].eqNullSafe(F.col(key)), "left")
+    keep = let(text_measures(docs[text]), lambda m: is_good(m, F.col(limit)))
     return joined.where(keep).select(*docs.columns)

@@ -236,6 +236,31 @@ def test_cutoffs_reject_bad_and_spare_good_documents(spark):
     assert few.count() == docs.count()
 
 
+def test_a_few_hundred_labels_per_stratum_give_cutoffs(spark):
+    # The junk among these texts is made up for the test.
+    rng = random.Random(8)
+    junk = {"en": "w{} #|%", "de": "w{}", "fr": "w{}" + "x" * 30, None: "w{} $$", "es": "w{} ##"}
+    rows, good = [], {"en": 450, "de": 450, "fr": 450, None: 450, "es": 300}
+    for lang, n in good.items():
+        for i in range(n + 60):
+            words = [f"word{rng.randrange(10**6)}" for _ in range(60)]
+            if i >= n:
+                words = [junk[lang].format(w) for w in words]
+                if lang == "de":
+                    words[::6] = ["\nagain and\n"] * 10
+            rows.append((len(rows), " ".join(words), lang, "a", int(i < n)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", F.col("n_chars").alias("quality"))
+    kept = Counter((r["lang"], r["n_chars"]) for r in quality.filter_by_quality(docs, labels).collect())
+    # Five strata need 459 labels each; four need 437.
+    assert kept == {(k, v): n for k, g in good.items() for v, n in ((1, g), (0, 60))}
+    kept = Counter(
+        (r["lang"], r["n_chars"])
+        for r in quality.filter_by_quality(docs, labels.where(f"doc_id < {4 * 510}")).collect()
+    )
+    assert kept == {**{(k, 1): n for k, n in good.items()}, ("es", 0): 60}
+
+
 def test_secrets_equal_plain_expressions():
     # All credentials here are made up for the test.
     body = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"
