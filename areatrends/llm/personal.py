@@ -10,9 +10,11 @@ numbers, personal id numbers, and e-mail addresses spelled out to avoid
 robots.  It is trained when first needed, on labelled spans that
 ``labelled_windows`` makes up.  All of these hold two digits in a row or the
 word "dot", so only the surroundings of such places are read, wherever in the
-text they are.  Windows overlap by half, so every span lies whole in one; their
-findings are pooled per text, those found twice count double, and the best set
-of spans that don't overlap is kept.
+text they are.  Windows overlap by half, so every number lies whole in one.  A
+spelled-out address can be longer than a window: the tagger says that there is
+one, and its wording in the whole text says where it starts and ends.  Findings
+are pooled per text, those found twice count double, and the best set of spans
+that don't overlap is kept.
 
 Defined results: a null or empty text has no spans; offsets count code points,
 and the end is exclusive; repeated rows have equal spans.
@@ -53,6 +55,15 @@ SHAPES = {
     "id_number": re.compile(r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"),
     "written_email": re.compile(r"[\w.]+ ?\W?at\W? ?[\w.-]+ ?\W?dot\W? ?\w+", re.IGNORECASE),
 }
+# A whole spelled-out address.  Names and hosts may have several parts, joined by signs or by "dot".
+_PART = r"\w++(?:[.%+-](?!(?:at|dot)\b)\w++)*+"
+_SIDE = r"(?: ?[^\w\s] ?| )"
+WRITTEN_EMAIL = re.compile(
+    # Starting only where a part starts keeps long runs of letters cheap.
+    rf"(?<!\w)(?<!\w[.%+-]){_PART}(?:{_SIDE}dot{_SIDE}{_PART}){{0,9}}+"
+    rf"{_SIDE}at{_SIDE}{_PART}(?:{_SIDE}dot{_SIDE}{_PART}){{1,9}}+",
+    re.IGNORECASE,
+)
 WINDOWS_AT_ONCE = 2048
 
 
@@ -169,15 +180,19 @@ def _windows(text: str) -> Iterator[int]:
 
 
 def _spans(tags: list[int], lead: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """``(kind, start, end, score)`` of the tagged spans of one window."""
+    """``(kind, start, end, score)`` of the tagged spans of one window.
+
+    The first may have started before the window.
+    """
     i = 0
     while i < len(tags):
         start, tag = i, tags[i]
         i += 1
-        if tag % 2:
-            while i < len(tags) and tags[i] == tag + 1:
+        if tag % 2 or (tag and not start):
+            kind = (tag - 1) // 2
+            while i < len(tags) and tags[i] == 2 * kind + 2:
                 i += 1
-            yield tag // 2, start, i, float(lead[start:i].sum())
+            yield kind, start, i, float(lead[start:i].sum())
 
 
 def best_disjoint(spans: dict[tuple[int, int, str], float]) -> list[tuple[str, int, int]]:
@@ -201,18 +216,38 @@ def best_disjoint(spans: dict[tuple[int, int, str], float]) -> list[tuple[str, i
     return kept[::-1]
 
 
+def _whole_address(addresses: list[tuple[int, int]], start: int, end: int, window: int) -> tuple[int, int] | None:
+    """The address of which ``start`` to ``end`` is most of what the window at ``window`` shows."""
+    i = bisect.bisect_right(addresses, start, key=lambda a: a[1])
+    for first, last in addresses[i:]:
+        if first >= end:
+            break
+        shown = min(last, window + WINDOW) - max(first, window)
+        if 2 * (min(last, end) - max(first, start)) > shown:
+            return first, last
+    return None
+
+
 def tagged_spans(texts: list[str], model: Tagger) -> list[list[tuple[str, int, int]]]:
     """What the tagger finds in each text, by start."""
     found: list[dict] = [defaultdict(float) for _ in texts]
     places: list[tuple[int, int]] = []
+    addresses: dict[int, list[tuple[int, int]]] = {}
 
     def read() -> None:
         chars = np.stack([encode(texts[i][at : at + WINDOW]) for i, at in places])
         for (i, at), tags, lead in zip(places, *model.decode(chars)):
             for kind, start, end, score in _spans(tags.tolist(), lead) if tags.any() else ():
-                name, piece = TAGGED_KINDS[kind], texts[i][at + start : at + end]
-                if SHAPES[name].fullmatch(piece):
-                    found[i][at + start, at + end, name] += score
+                name, span = TAGGED_KINDS[kind], (at + start, at + end)
+                if name == "written_email":
+                    if i not in addresses:
+                        addresses[i] = [m.span() for m in WRITTEN_EMAIL.finditer(texts[i])]
+                    if whole := _whole_address(addresses[i], *span, at):
+                        found[i][*whole, name] += score
+                        continue
+                # A span cut off by the window's start lies whole in the window before.
+                if tags[start] % 2 and SHAPES[name].fullmatch(texts[i], *span):
+                    found[i][*span, name] += score
         places.clear()
 
     for i, text in enumerate(texts):

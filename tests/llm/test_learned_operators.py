@@ -74,6 +74,23 @@ def test_written_out_data_is_found_anywhere_in_a_long_text(spark):
     assert found == {0: [], 1: [], 2: [], 3: [("local_phone", "(555) 010-1234")]}
 
 
+@pytest.mark.parametrize(
+    "address",
+    # All addresses here are made up for the test.
+    [
+        "bob at example dot com",
+        "alexander.hamilton [at] protonmail [dot] com",
+        "maria dot fernandez at mail dot example dot org",
+        "wilhelmina.featherstonehaugh-cholmondeley (at) correspondence-department (dot) example (dot) com",
+    ],
+)
+def test_spelled_out_addresses_are_found_whole_at_every_offset(address):
+    filler = "plain words of no interest here and there, " * 5
+    texts = [f"{filler[-64 - i:]}{address}, thanks. {filler}" for i in range(64)]
+    found = personal.tagged_spans(texts, personal.trained_tagger())
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found)] == [[address]] * 64
+
+
 def test_best_disjoint_takes_the_greatest_total():
     spans = {(0, 5, "a"): 3.0, (4, 9, "b"): 4.0, (9, 12, "c"): 1.0, (5, 9, "d"): 2.0}
     assert personal.best_disjoint(spans) == [("a", 0, 5), ("d", 5, 9), ("c", 9, 12)]
