@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from areatrends.llm.frames import staged, unused_name
 from areatrends.llm.words import let
 
-MAX_PAGE_SHARE = 0.1
+# Between the measured shares of ordinary lines, up to 5% of a site's pages, and
+# those of boilerplate, from 8% on.
+MAX_PAGE_SHARE = 0.065
 MIN_PAGES = 5
 
 

@@ -172,6 +172,13 @@ def test_lines_common_on_their_site_go(spark):
     assert found == [("other", 0, "menu\nx"), *expected, ("site", 13, ""), ("site", 14, "")]
 
 
+def test_default_share_parts_boilerplate_from_ordinary_lines(spark):
+    texts = [f"own {i}" + "\nmenu" * (i < 18) + "\ncopied" * (i < 10) for i in range(200)]
+    cleaned = lines.drop_boilerplate(frame(spark, texts, ("site",)))
+    left = Counter(x for r in cleaned.collect() for x in r["text"].split("\n")[1:])
+    assert left == {"copied": 10}
+
+
 def test_passages_of_earlier_documents_go(spark, corpus):
     words = [WORD.findall(t or "") for t in corpus]
     first = {}
