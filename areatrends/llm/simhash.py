@@ -141,17 +141,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = 3)
 def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
     """One document of each component, the one with the smallest id.
 
-    Documents without an id are kept: nothing tells them apart.  Rows that
-    repeat an id count as one document, of which one row stays.
+    A document is an id with a text: different texts under one id are judged
+    apart, and of those in one component a hash of the text decides.  Documents
+    without an id come after all others.  Of rows that repeat both, one stays.
     """
-    found = staged(near_duplicates(docs, text, shingle_words), "near-duplicates")
+    own = F.struct(
+        docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.xxhash64(docs[text]).alias("text_hash")
+    )
+    keyed = docs.select(own.alias("doc_id"), docs[text])
+    found = staged(near_duplicates(keyed, text, shingle_words), "near-duplicates")
+    key = unused_name(docs, "document")
     dropped = staged(
-        found.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicate-ids"
+        found.where("doc_id <> component_id").select(F.col("doc_id").alias(key)).distinct(), "near-duplicate-ids"
     )
     repeated = staged(
-        found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+        found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(key)).count().where("count > 1").select(key),
         "repeated-ids",
     )
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    kept = docs.withColumn(key, own).join(dropped, key, "left_anti")
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(once)
