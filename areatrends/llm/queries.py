@@ -22,11 +22,19 @@ from areatrends.llm import (
     repeats,
     simhash,
     tokens,
+    urls,
 )
 
 TOKEN_LIMIT = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -150,3 +158,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = docs.select("doc_id", personal.find_personal_data(F.col("text")).alias("found"))
     return _spans_digest(found, personal.RULE_KINDS)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of each page is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    return judged.drop("url")
