@@ -21,19 +21,31 @@ RATE_COLUMN_HEADER = "Rate per 100,000*"
 # Report date phrase on the first page: "Data through M/D/YYYY".
 REPORT_DATE_PATTERN = r"Data through ([0-9]+)/([0-9]+)/([0-9]+)"
 
-# A comma that is followed by an even number of double quotes up to the end of
-# the line, i.e. one that is not inside a quoted cell.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside quotes while a line is split; the character itself
+# is written as two, so that a line may hold it.
+_MARK = "\x01"
 
 
 def split_cells(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes; unquote quoted cells.
 
-    Nothing is trimmed and empty cells are kept, so ``,a,"1,234",`` gives
-    ``['', 'a', '1,234', '']``.
+    A comma is outside when an even number of quotes follows it.  Nothing is
+    trimmed and empty cells are kept, so ``,a,"1,234",`` gives
+    ``['', 'a', '1,234', '']``.  The time grows with the length of the line.
     """
-    cells = F.split(line, _UNQUOTED_COMMA, -1)
-    return F.transform(cells, _unquote)
+    escaped = F.replace(line, F.lit(_MARK), F.lit(_MARK + "0"))
+    # Counted from the end, every other piece between quotes lies inside them.
+    pieces = F.transform(
+        F.reverse(F.split(escaped, '"', -1)),
+        lambda piece, i: F.when(i % 2 == 1, F.replace(piece, F.lit(","), F.lit(_MARK + "1"))).otherwise(piece),
+    )
+    cells = F.transform(F.split(F.array_join(F.reverse(pieces), '"'), ",", -1), _restored)
+    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ",", -1))
+
+
+def _restored(cell: Column) -> Column:
+    commas = F.replace(cell, F.lit(_MARK + "1"), F.lit(","))
+    return F.replace(commas, F.lit(_MARK + "0"), F.lit(_MARK))
 
 
 def _unquote(cell: Column) -> Column:
@@ -63,17 +75,20 @@ def clean_count(count_text: Column) -> Column:
 
 
 def parse_zip(zip_text: Column) -> Column:
-    """ZIP cell as an integer: ASCII digits optionally followed by ``.0``."""
+    """ZIP cell as an integer: ASCII digits optionally followed by ``.0``, and nothing else."""
     return F.when(
-        zip_text.rlike(r"^[0-9]+(\.0)?$"),
-        F.regexp_replace(zip_text, r"\.0$", "").try_cast("int"),
+        zip_text.rlike(r"^[0-9]+(\.0)?\z"),
+        F.regexp_replace(zip_text, r"\.0\z", "").try_cast("int"),
     )
 
 
 def parse_count(count_clean: Column) -> Column:
-    """Count cell as a number: ASCII digits with an optional fraction."""
+    """Count cell as a number: ASCII digits with an optional fraction, and nothing else.
+
+    A trailing carriage return makes it NULL, like any other character.
+    """
     return F.when(
-        count_clean.rlike(r"^[0-9]+(\.[0-9]+)?$"),
+        count_clean.rlike(r"^[0-9]+(\.[0-9]+)?\z"),
         count_clean.try_cast("double"),
     )
 

@@ -1,9 +1,9 @@
 """Map table: one styled, labelled row per boundary feature.
 
 A snapshot (one date of stored counts, one row per ZIP) is joined onto the
-boundary features.  The snapshot is bounded by the number of areas and is
-broadcast after a size check, so the features, whose geometry text can be
-hundreds of kilobytes each, are never shuffled.
+boundary features.  The snapshot is bounded by the number of areas, so Spark
+mostly finds it small enough to broadcast; then the features, whose geometry
+text can be hundreds of kilobytes each, are not shuffled.
 """
 
 from __future__ import annotations

@@ -76,6 +76,8 @@ def drop_conflicts(rows: DataFrame) -> DataFrame:
     keys = ["date", "zip"]
     listed = rows.select("capture_id", *keys).distinct()
     shared = listed.groupBy(*keys).count().where("count > 1").select(*keys)
+    if shared.isEmpty():
+        return rows
     contested = _staged(listed.join(shared, keys, "left_semi"))
     skipped = None
     while not contested.isEmpty():

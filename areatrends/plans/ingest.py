@@ -310,10 +310,11 @@ def catch_up_ingest(
 
     The landed reports are parsed and validated once and the report URL's
     timed captures are staged once; each run then only builds its capped
-    fetch list, picks the listed reports that load and appends them.  The
-    loop on the driver carries nothing but the high-water mark.  It holds the
-    writer lock from its first look at the table to its last append, so no
-    other writer's rows are missed.  Returns every row appended over all runs.
+    fetch list and stages the rows of the listed reports that load.  The table
+    gains what all runs staged in one append at the end, under a writer lock
+    that is held from the first look at the table, so no other writer's rows are
+    missed.  The driver keeps the high-water mark and the ids of the captures
+    fetched from this one URL.  Returns every row appended over all runs.
     """
     as_of = as_of or today()
     src = resolve_source(spark, tables_dir, source)
@@ -325,6 +326,7 @@ def catch_up_ingest(
     ).write.parquet(captures_path)
     captures = spark.read.parquet(captures_path)
     work, runs = new_work_dir(spark, "catch-up"), 0
+    fetched: set[str] = set()
     with table.writer():
         before = stored = table.read(spark)
         mark = stored.agg(F.max("date")).first()[0]
@@ -336,18 +338,20 @@ def catch_up_ingest(
             ids = [row.capture_id for row in fetch.select("capture_id").collect()]
             if not ids:
                 break
+            fetched.update(ids)
             listed = staged.listed_ids(ids)
-            appended = _append_accepted(
-                spark, listed.valid_reports(), listed.rows, stored, table, f"{work}/run={runs}"
-            )
-            _append_new_rejects(spark, listed.rejects(), _rejects_path(table))
+            accepted = ingest_ops.accepted_rows(listed.valid_reports(), listed.rows, stored)
+            accepted.write.parquet(f"{work}/run={runs}")
+            newest = spark.read.parquet(f"{work}/run={runs}").agg(F.max("date")).first()[0]
             runs += 1
-            newest = appended.agg(F.max("date")).first()[0]
             if newest is None:
                 break
             mark = max(mark or newest, newest)
-            # What all runs appended is one folder, so the plan stays as long as it is.
+            # What all runs staged is one folder, so the plan stays as long as it is.
             stored = before.unionByName(store.read_counts(spark, work))
+        if runs:
+            table.append(store.read_counts(spark, work))
+            _append_new_rejects(spark, staged.listed_ids(sorted(fetched)).rejects(), _rejects_path(table))
     if not runs:
         return spark.createDataFrame([], schemas.COUNTS)
     return store.read_counts(spark, work)
@@ -357,13 +361,13 @@ def publisher_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report URL and capture day: captures listed and fetched, reports landed,
     valid, rejected and loaded by an ingest of all landed reports.
 
-    The report URLs are those of the landed reports (one row per publisher,
-    broadcast); the archive is filtered to them before anything else.
+    The report URLs are those of the landed reports (one row per publisher);
+    the archive is filtered to them before anything else.
     """
     lines = tables.report_lines(spark, tables_dir)
     urls = lines.select(F.col("source_url").alias("original")).distinct()
     timed = capture_ops.with_capture_times(
-        tables.archive_captures(spark, tables_dir).join(F.broadcast(urls), "original", "left_semi")
+        tables.archive_captures(spark, tables_dir).join(urls, "original", "left_semi")
     )
     staged = stage_reports(spark, lines)
     accepted = ingest_ops.accepted_rows(

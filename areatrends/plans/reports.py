@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areatrends.operators import audit
 from areatrends.operators import ingest as ingest_ops
 from areatrends.operators import reports as ops
-from areatrends.plans.staging import stage_reports
+from areatrends.plans.staging import judge_reports, rejected_reports, stage_reports, valid_reports
 from areatrends.sources import tables
 
 
@@ -74,13 +74,13 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid report with the first check it fails."""
-    return stage_reports(spark, tables.report_lines(spark, tables_dir)).rejects()
+    return rejected_reports(judge_reports(spark, tables.report_lines(spark, tables_dir)))
 
 
 def first_report_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest valid capture per publisher and report date."""
-    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
-    return ingest_ops.first_report_per_date(staged.valid_reports())
+    reports = judge_reports(spark, tables.report_lines(spark, tables_dir))
+    return ingest_ops.first_report_per_date(valid_reports(reports))
 
 
 def new_dates_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +93,7 @@ def new_dates_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected reports per publisher and reason, with first and last capture ids."""
-    staged = stage_reports(spark, tables.report_lines(spark, tables_dir))
-    return audit.ingest_rejects_summary(staged.rejects())
+    return audit.ingest_rejects_summary(report_rejects(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) over the input tables.  Cells are split by masking

@@ -19,6 +19,18 @@ from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS, ReportParse, rep
 from areatrends.session import new_work_dir
 
 
+def valid_reports(reports: DataFrame) -> DataFrame:
+    """``capture_id, source_url, date`` of the reports that pass all checks."""
+    return reports.where(F.col("reason").isNull()).select(
+        "capture_id", "source_url", F.col("report_date").alias("date")
+    )
+
+
+def rejected_reports(reports: DataFrame) -> DataFrame:
+    """``capture_id, source_url, reason`` of the reports that fail one."""
+    return reports.where(F.col("reason").isNotNull()).select("capture_id", "source_url", "reason")
+
+
 @dataclass
 class StagedReports:
     """Parsed landed reports, written once to the shared checkpoint folder.
@@ -40,14 +52,23 @@ class StagedReports:
         return StagedReports(self.reports.where(cond), self.rows.where(cond))
 
     def valid_reports(self) -> DataFrame:
-        return self.reports.where(F.col("reason").isNull()).select(
-            "capture_id", "source_url", F.col("report_date").alias("date")
-        )
+        return valid_reports(self.reports)
 
     def rejects(self) -> DataFrame:
-        return self.reports.where(F.col("reason").isNotNull()).select(
-            "capture_id", "source_url", "reason"
-        )
+        return rejected_reports(self.reports)
+
+
+def _staged_parse(work: str, lines: DataFrame, widths: Sequence[int]) -> ReportParse:
+    """The parse of ``lines`` over a written table of their headers."""
+    report_headers(lines, widths).write.parquet(f"{work}/headers")
+    return ReportParse(lines, widths, headers=lines.sparkSession.read.parquet(f"{work}/headers"))
+
+
+def judge_reports(
+    spark: SparkSession, lines: DataFrame, widths: Sequence[int] = DEFAULT_REJECT_WIDTHS
+) -> DataFrame:
+    """The ``reports`` of ``stage_reports``, for jobs that don't need the rows."""
+    return _staged_parse(new_work_dir(spark, "headers"), lines, widths).reports()
 
 
 def stage_reports(
@@ -63,9 +84,7 @@ def stage_reports(
     then survives the loss of an executor without re-parsing.
     """
     work = new_work_dir(spark, "reports")
-    report_headers(lines, widths).write.parquet(f"{work}/headers")
-    headers = spark.read.parquet(f"{work}/headers")
-    parse = ReportParse(lines, widths, headers=headers)
+    parse = _staged_parse(work, lines, widths)
     typed = parse.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parse.reports().write.parquet(f"{work}/reports")

@@ -1,7 +1,7 @@
 """Streaming report ingest: landed report files in, counts table rows out.
 
 Report files (``<capture_id>/report.txt``, at any depth below a landing
-folder for one report URL) are read as a file stream, one row per file, so a
+folder of one or more publishers) are read as a file stream, one row per file, so a
 report is never split across micro-batches and ``max_files_per_trigger``
 bounds each batch.  Every micro-batch runs the batch ingest
 (``areatrends.plans.ingest.ingest``) against the table as it stands, which
@@ -16,7 +16,7 @@ stored yet still loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatrends.plans.ingest import ingest
@@ -27,13 +27,14 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 20
 
 
 def ingest_batch(
-    spark: SparkSession, source_url: str, table: CountsTable, rejects_path: str, winners_path: str
+    spark: SparkSession, source_url: str | Column, table: CountsTable, rejects_path: str, winners_path: str
 ):
     """The ``foreachBatch`` function that ingests one micro-batch of report files."""
 
+    source = source_url if isinstance(source_url, Column) else F.lit(source_url)
+
     def run(files: DataFrame, batch_id: int) -> None:
-        lines = lines_from_files(files).withColumn("source_url", F.lit(source_url))
-        lines = lines.persist()
+        lines = lines_from_files(files, source).persist()
         try:
             ingest(spark, lines, table, rejects_path, winners_path=winners_path)
         finally:
@@ -45,14 +46,18 @@ def ingest_batch(
 def incremental_ingest(
     spark: SparkSession,
     landing_dir: str,
-    source_url: str,
+    source_url: str | Column,
     table: CountsTable,
     checkpoint_dir: str,
     rejects_path: str | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     wait: bool = True,
 ):
-    """Start (or resume from ``checkpoint_dir``) the ingest stream of one report URL.
+    """Start (or resume from ``checkpoint_dir``) the ingest stream of a landing folder.
+
+    ``source_url`` is the report URL of the files.  Where several publishers share
+    the folder, it is an expression that gives a file's URL from its ``path``; one
+    stream for all of them loads their reports in the order of arrival.
 
     With ``wait`` the stream drains every file present now and stops
     (``availableNow``); otherwise it keeps running and the query is returned.

@@ -38,6 +38,19 @@ def test_split_cells_honours_quotes_and_keeps_empties(spark):
     assert cells == [["", "a", "1,234", ""], ["1", "92101", "1,234", "92103", "56"], [""], ["a,b"]]
 
 
+def test_split_cells_of_a_very_long_line(spark):
+    lines = ['"1,234",' * 100_000, '\x010,"\x011,\x01",\x01']
+    long, marked = one_column(spark, lines, reports.split_cells)
+    assert len(long) == 100_001 and set(long[:-1]) == {"1,234"} and long[-1] == ""
+    assert marked == ["\x010", "\x011,\x01", "\x01"]
+
+
+def test_numbers_with_a_trailing_line_end_do_not_count(spark):
+    cells = ["56", "56\r", "56\n", "5.5\r"]
+    assert one_column(spark, cells, reports.parse_count) == [56.0, None, None, None]
+    assert one_column(spark, ["92101", "92101.0", "92101\r", "92101.0\n"], reports.parse_zip) == [92101, 92101, None, None]
+
+
 @pytest.mark.parametrize("text,expected", [
     ("Data through 6/7/2020, updated 6/8/2020", dt.date(2020, 6, 7)),
     ("x Data through 12/31/2021 y", dt.date(2021, 12, 31)),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from helpers import as_set, counts_df
 
 from areatrends.plans import ingest
@@ -74,6 +75,23 @@ def test_table_bootstrap_seeds_only_on_creation_and_not_in_backfill(spark, scrat
     assert ingest.table_bootstrap(spark, os.path.join(scratch, "t2"), seed, backfill=True).count() == 0
 
 
+@pytest.mark.parametrize("written", [[], ["date=2020-06-01"]])
+def test_a_seeding_that_died_is_finished_by_the_next_run(spark, scratch, written):
+    seed = os.path.join(scratch, "seed.csv")
+    with open(seed, "w") as fh:
+        fh.write("2020-06-01,92101,10.0\n2020-06-01,92102,\n2020-06-02,92101,11.0\n")
+    table = os.path.join(scratch, "table")
+    os.makedirs(os.path.join(table, "_temporary", "0"))
+    for folder in written:
+        rows = counts_df(spark, [("2020-06-01", 92101, 10), ("2020-06-01", 92102, None)])
+        path = os.path.join(table, folder)
+        rows.drop("date").coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    assert ingest.table_bootstrap(spark, table, seed).count() == 3
+    with open(seed, "a") as fh:
+        fh.write("2020-06-03,92101,12.0\n")
+    assert ingest.table_bootstrap(spark, table, seed).count() == 3
+
+
 def test_report_files_at_any_depth(spark, scratch):
     layout = {
         "a/20200608010000": "Data through 6/7/2020\n,Summary,,\n0,Zip Code,Case Count\n1,92101,5",

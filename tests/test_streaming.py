@@ -7,6 +7,7 @@ import os
 
 import pytest
 from helpers import as_set, counts_df, lines_df
+from pyspark.sql import functions as F
 
 from areatrends.operators import series
 from areatrends.plans import ingest
@@ -125,3 +126,30 @@ def test_incremental_ingest_does_not_depend_on_the_batch_size(spark, scratch, ba
             spark, landing, url, table, os.path.join(scratch, checkpoint), max_files_per_trigger=batch
         )
         assert as_set(table.read(spark), "date", "zip", "cases") == expected
+
+
+def test_publishers_that_share_a_landing_folder_load_like_one_batch(spark, scratch):
+    # Report texts and capture ids are made up for the test.
+    texts = {
+        ("a", "20200602010000"): (HEADER.format(d="6/1/2020"), [x.format(a=1, b=2) for x in GOOD]),
+        ("b", "20200602020000"): (HEADER.format(d="6/1/2020"), [x.format(a=3, b=4) for x in GOOD]),
+        ("b", "20200603010000"): (HEADER.format(d="6/2/2020"), [x.format(a=5, b=6) for x in GOOD]),
+        ("a", "20200603020000"): (HEADER.format(d="6/2/2020"), [x.format(a=7, b=8) for x in GOOD]),
+        ("b", "20200604010000"): (HEADER.format(d="6/1/2020"), ["0,Zip Code,Case Count", "1,92109,5"]),
+    }
+    landing, lines = os.path.join(scratch, "landing"), None
+    for i, ((publisher, capture), text) in enumerate(texts.items()):
+        _land(os.path.join(landing, publisher), capture, *text, stamp=1_600_000_000 + i)
+        own = lines_df(spark, {capture: text}, source=f"https://{publisher}.example/cases.pdf")
+        lines = own if lines is None else lines.unionByName(own)
+    url = F.concat(F.lit("https://"), F.element_at(F.split("path", "/"), -4), F.lit(".example/cases.pdf"))
+    streamed, batch = (CountsTable(os.path.join(scratch, name)) for name in ("streamed", "batch"))
+    for table in (streamed, batch):
+        table.create(spark)
+    streaming_ingest.incremental_ingest(
+        spark, landing, url, streamed, os.path.join(scratch, "ck"), max_files_per_trigger=2
+    )
+    ingest.ingest(spark, lines, batch)
+    got = as_set(streamed.read(spark), "date", "zip", "cases")
+    assert got == as_set(batch.read(spark), "date", "zip", "cases")
+    assert {cases for _, _, cases in got} == {1.0, 2.0, 5.0, 6.0}
