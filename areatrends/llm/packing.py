@@ -20,6 +20,7 @@ rows makes no sequences.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,9 @@ from pyspark.sql import DataFrame
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# White space as the expression above knows it, in runs too long for its backtracking.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{4096,}")
+
 SMALLEST_TIER = 64
 BLOCK_TOKENS = 1 << 21
 STEP_TOKENS = 1 << 15
@@ -65,6 +69,25 @@ def byte_bpe(data: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text, special strings included.
+
+    The last character of a long run of white space belongs to what follows, if
+    that is a word or the like.  The rest of the run is one piece, as it would be
+    inside the text.
+    """
+    parts, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoder.special_tokens_set), end):
+            end -= 1
+        parts.append(encoder.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+        parts.append(np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    parts.append(encoder.encode_to_numpy(text[start:], allowed_special="all"))
+    return np.concatenate(parts)
+
+
 class Pieces:
     """Pieces of documents by length, with constant-time search for a fitting one."""
 
@@ -166,8 +189,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, content in zip(batch.column(0), batch.column(1)):
-                found = encoder.encode_to_numpy(content.as_py() or "", allowed_special="all")
-                own = np.append(found, end_id).astype("<u4")
+                own = np.append(encode(encoder, content.as_py() or ""), end_id).astype("<u4")
                 doc_ids.append(doc_id.as_py())
                 ids.append(own)
                 for start in range(0, len(own), length):

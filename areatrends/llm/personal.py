@@ -90,7 +90,8 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of everything with a fixed format, by kind, then start."""
     found = [("email", *span) for span in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() >= 16 else ""
