@@ -24,6 +24,8 @@ Defined results: a null text has no words and is rejected as too short; a null
 stratum is a stratum of its own; a stratum with too few labels, or none, gets
 no cut-off and keeps every document above the floors; labels with a null id
 or value are ignored, and an id with several labels counts as bad if one is.
+A text counts once per stratum, however many labelled documents hold it, and as
+bad if one of them is: copies are no further evidence.
 Repeated rows are judged alike.  Everything runs in Spark's own expressions.
 """
 
@@ -160,7 +162,7 @@ def choose_cutoffs(
 ) -> DataFrame:
     """Cut-offs per stratum from labelled documents: ``stratum`` and ``cutoff``.
 
-    ``measured`` has ``doc_id``, ``stratum`` and ``m`` (``text_measures``);
+    ``measured`` has ``doc_id``, ``stratum``, ``text_hash`` and ``m`` (``text_measures``);
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Documents whose
     ``score`` reaches the cut-off are to go; a stratum without one has no row.
     """
@@ -172,7 +174,9 @@ def choose_cutoffs(
     counts = (
         measured.where(~below_floor(F.col("m")))
         .join(votes, "doc_id")
-        .groupBy("stratum", score(F.col("m")).alias("cutoff"))
+        .groupBy("stratum", "text_hash", score(F.col("m")).alias("cutoff"))
+        .agg(F.min("quality").alias("quality"))
+        .groupBy("stratum", "cutoff")
         .agg(
             F.count_if(F.col("quality") == 1).alias("good"),
             F.count_if(F.col("quality") == 0).alias("bad"),
@@ -205,8 +209,13 @@ def choose_cutoffs(
 
 
 def measure(docs: DataFrame, stratum: str = "lang", text: str = "text") -> DataFrame:
-    """``doc_id``, ``stratum`` and the measures ``m`` of every document."""
-    return docs.select("doc_id", docs[stratum].alias("stratum"), text_measures(docs[text]).alias("m"))
+    """``doc_id``, ``stratum``, ``text_hash`` and the measures ``m`` of every document."""
+    return docs.select(
+        "doc_id",
+        docs[stratum].alias("stratum"),
+        F.xxhash64(docs[text]).alias("text_hash"),
+        text_measures(docs[text]).alias("m"),
+    )
 
 
 def is_good(m: Column, cutoff: Column) -> Column:
@@ -234,12 +243,14 @@ def filter_by_quality(
 ) -> DataFrame:
     """The documents that pass the floors and the cut-offs, with their own columns.
 
-    The texts are measured twice, once for the labelled counts and once for
-    the verdict, and never shuffled.
+    The texts are measured once and written with their measures, so the verdict
+    only reads them again; they are never shuffled.
     """
-    measured = staged(measure(docs, stratum, text), "quality-measures")
-    cutoffs = staged(choose_cutoffs(measured, labels, **risk), "cutoffs")
-    key, limit = unused_name(docs, "of_stratum"), unused_name(docs, "cutoff")
-    joined = docs.join(cutoffs.toDF(key, limit), docs[stratum].eqNullSafe(F.col(key)), "left")
-    keep = let(text_measures(docs[text]), lambda m: is_good(m, F.col(limit)))
-    return joined.where(keep).select(*docs.columns)
+    m, key, limit = (unused_name(docs, name) for name in ("m", "of_stratum", "cutoff"))
+    measured = staged(docs.withColumn(m, text_measures(docs[text])), "quality-measures")
+    labelled = measured.select(
+        "doc_id", F.col(stratum).alias("stratum"), F.xxhash64(text).alias("text_hash"), F.col(m).alias("m")
+    )
+    cutoffs = staged(choose_cutoffs(labelled, labels, **risk), "cutoffs").toDF(key, limit)
+    joined = measured.join(cutoffs, measured[stratum].eqNullSafe(F.col(key)), "left")
+    return joined.where(is_good(F.col(m), F.col(limit))).select(*docs.columns)
