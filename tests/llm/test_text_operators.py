@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from areatrends.llm import credentials, lines, mixing, packing, quality, repeats, simhash, tokens
+from areatrends.llm import credentials, lines, mixing, packing, personal, quality, repeats, simhash, tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -338,3 +339,57 @@ def test_empty_tables_and_extra_columns(spark, corpus):
     assert repeats.drop_repeated_passages(none).count() == 0
     assert packing.pack_documents(none, path).count() == 0
     assert none.select(credentials.find_secrets(F.col("text"))).count() == 0
+
+
+def test_copies_of_a_text_are_no_further_evidence(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    junk = " ".join(f"w{i} #|%" for i in range(60))
+    rows = [(i, words if i < 450 else junk, "en", "a", int(i < 450)) for i in range(500)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.select("doc_id", F.col("n_chars").alias("quality"))
+    assert quality.choose_cutoffs(quality.measure(docs), labels).count() == 0
+    own = docs.withColumn("text", F.concat("text", F.lit(" "), "doc_id"))
+    assert quality.choose_cutoffs(quality.measure(own), labels).count() == 1
+
+
+def test_cutoffs_equal_a_plain_choice(spark):
+    rng = random.Random(3)
+    rows, scored = [], {}
+    for lang in ("en", "de"):
+        for i in range(900):
+            good = rng.random() < 0.8
+            symbols = rng.choice([0, 0, 1, 2]) if good and rng.random() < 0.997 else rng.randint(3, 40)
+            text = " ".join(f"{lang}{i}x{j}" + "#" * (j < symbols) for j in range(60))
+            rows.append((len(rows), text, lang, "a", int(good)))
+            longest = 10 * sum(map(len, text.split())) / (60 * quality.MEAN_WORD_LENGTH)
+            scored.setdefault(lang, []).append((int(max(10 * symbols / 6, longest)), good))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    chosen = quality.choose_cutoffs(quality.measure(docs), docs.select("doc_id", F.col("n_chars").alias("quality")))
+
+    def plain(found):
+        n, best = sum(good for _, good in found), None
+        for cutoff in sorted({s for s, _ in found}, reverse=True):
+            out = sum(good for s, good in found if s >= cutoff)
+            bad = sum(not good for s, good in found if s >= cutoff)
+            if sum(math.comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(out + 1)) > 0.05 / 2:
+                break
+            if bad and (best is None or bad > best[0]):
+                best = (bad, cutoff)
+        return best and best[1]
+
+    assert {r.stratum: r.cutoff for r in chosen.collect()} == {k: plain(v) for k, v in scored.items() if plain(v)}
+
+
+def test_long_runs_of_white_space_and_digits(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, "rb") as fh:
+        encoder = packing.byte_bpe(fh.read())
+    for before, run, after in itertools.product(("", "a", " x"), (" " * 5000, "\n \u3000" * 3000), ("", "b", "<|endoftext|>", "!")):
+        text = before + run + after + run
+        assert packing.encode(encoder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    rows = packing.pack_documents(frame(spark, [" " * 2_000_000 + "end"]), path).collect()
+    assert sum(r.length for r in rows) == rows[0].doc_tokens > 2_000_000
+    assert personal.rule_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
