@@ -168,3 +168,49 @@ def refetch_list(captures: DataFrame, lines: DataFrame, suffix: str = REPORT_SUF
         .where(F.col("landed").isNull())
         .select(F.col("original").alias("source_url"), "digest", "captures", "first.url", "first.capture_id")
     )
+
+
+# Tracked URLs per sketch: a count is off by 1% of all captures at most.
+TRACKED_URLS = 1000
+# One URL is kept per bucket, for months in which none stands out.
+URL_BUCKETS = 32
+
+
+def site_summaries(captures: DataFrame) -> DataFrame:
+    """Per site and month, a summary that can be merged with others.
+
+    ``site, month, captures`` and three sketches: ``contents`` of distinct digests,
+    ``urls`` of the most captured URLs, and ``some_urls``, a few of all URLs.
+    Their size doesn't depend on the number of captures.
+    """
+    host = F.lower(F.regexp_extract("original", "://([^/?#]*)", 1))
+    located = with_capture_times(captures).where("capture_ts is not null").select(
+        F.when(F.contains("original", F.lit("://")), host).alias("site"),
+        F.trunc(F.to_date("capture_ts"), "month").alias("month"),
+        F.col("original").alias("url"),
+        "digest",
+    )
+    bucket = F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS))
+    return located.groupBy("site", "month").agg(
+        F.count("*").alias("captures"),
+        F.hll_sketch_agg("digest", 14).alias("contents"),
+        F.expr(f"approx_top_k_accumulate(url, {TRACKED_URLS})").alias("urls"),
+        F.array(*(F.min(F.when(bucket == i, F.col("url"))) for i in range(URL_BUCKETS))).alias("some_urls"),
+    )
+
+
+def site_profile(summaries: DataFrame, *periods: str, top: int = 10) -> DataFrame:
+    """``site``, the ``periods`` columns, ``captures``, ``contents`` and ``top_urls``, from summaries alone.
+
+    The number of contents is off by less than 5%.  Each URL listed has as many
+    captures as the last of the true top, less 1% of all captures at most.
+    """
+    merged = summaries.groupBy("site", *periods).agg(
+        F.sum("captures").alias("captures"),
+        F.hll_sketch_estimate(F.hll_union_agg("contents")).alias("contents"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(urls, {TRACKED_URLS}), {top})").alias("often"),
+        F.array(*(F.min(F.col("some_urls")[i]) for i in range(URL_BUCKETS))).alias("some_urls"),
+    )
+    often = F.transform("often", lambda url: url["item"])
+    urls = F.slice(F.array_union(often, F.array_compact("some_urls")), 1, top)
+    return merged.select("site", *periods, "captures", "contents", urls.alias("top_urls"))

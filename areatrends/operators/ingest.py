@@ -114,3 +114,21 @@ def accepted_rows(valid_reports: DataFrame, valid_rows: DataFrame, stored: DataF
     blocked = blocked_by_stored(winner_rows, stored)
     remaining = winner_rows.join(blocked, "capture_id", "left_anti")
     return drop_conflicts(remaining)
+
+
+def report_conflicts(winner_rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What is lost with the candidates that another publisher's report kept out.
+
+    ``capture_id, source_url, date, zips, held, differing, lost`` per skipped
+    candidate: the ZIPs that it lists, those with a loaded count on its date, those
+    of them with another count, and those that no loaded report gives.
+    """
+    skipped = winner_rows.join(loaded.select("capture_id").distinct(), "capture_id", "left_anti")
+    counts = loaded.select("date", "zip", F.col("cases").alias("loaded_cases"), F.lit(True).alias("is_held"))
+    compared = skipped.join(counts, ["date", "zip"], "left")
+    return compared.groupBy("capture_id", "source_url", "date").agg(
+        F.count("*").alias("zips"),
+        F.count_if(F.col("is_held")).alias("held"),
+        F.count_if(F.col("is_held") & ~F.col("cases").eqNullSafe(F.col("loaded_cases"))).alias("differing"),
+        F.count_if(F.col("is_held").isNull()).alias("lost"),
+    )

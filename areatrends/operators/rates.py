@@ -196,6 +196,13 @@ def rate_change_alerts(rates: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
+def named_communities(boundaries: DataFrame) -> DataFrame:
+    """``zip, community``: the communities of each ZIP's features, trimmed, in lower case, each once."""
+    name = F.lower(F.regexp_replace("community", r"^\s+|\s+$", ""))
+    named = boundaries.select("zip", name.alias("community"))
+    return named.where("zip is not null and community <> ''").distinct()
+
+
 def community_weekly_rates(
     rates: DataFrame, population: DataFrame, boundaries: DataFrame
 ) -> DataFrame:
@@ -206,12 +213,10 @@ def community_weekly_rates(
     belongs to each.  Names are compared trimmed and in lower case.  The
     population is that of all members, also in weeks when some don't report.
     """
-    name = F.lower(F.regexp_replace("community", r"^\s+|\s+$", ""))
-    named = boundaries.select("zip", name.alias("community")).where("zip is not null and community <> ''")
     populated = population.where(F.col("population") > 0)
     members = (
         rates.join(populated, "zip")
-        .join(named.distinct(), "zip")
+        .join(named_communities(boundaries), "zip")
         .select("community", "week", "zip", "cases", "population")
     )
     residents = (
@@ -227,3 +232,30 @@ def community_weekly_rates(
         "community", "week", "zips", "cases", "population",
         per_100k(F.col("cases"), F.col("population")).alias("cases_per_100k"),
     )
+
+
+def population_subtotals(estimates: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Residents by community, age group and sex, with all subtotals.
+
+    ``community, age_group, sex`` (NULL where not grouped by), ``all_communities,
+    all_ages, all_sexes`` (which tell a total from a NULL value), ``zips`` and
+    ``population``.  A ZIP in several communities counts in each of them, but once
+    in the totals over all communities, so these are made from the estimates alone.
+    """
+    communities = named_communities(boundaries)
+
+    def subtotals(rows: DataFrame, named: bool) -> DataFrame:
+        own = ["community"] if named else []
+        sets = [[*own, *part] for part in (["age_group", "sex"], ["age_group"], ["sex"], [])]
+        return rows.groupingSets(sets, *own, "age_group", "sex").agg(
+            F.count_distinct("zip").alias("zips"),
+            F.sum("population").alias("population"),
+            (F.grouping("age_group") == 1).alias("all_ages"),
+            (F.grouping("sex") == 1).alias("all_sexes"),
+        ).select(
+            F.col("community") if named else F.lit(None).cast("string").alias("community"),
+            "age_group", "sex", F.lit(not named).alias("all_communities"), "all_ages", "all_sexes", "zips", "population",
+        )
+
+    placed = estimates.join(communities, "zip", "left")
+    return subtotals(placed, True).unionByName(subtotals(estimates, False))

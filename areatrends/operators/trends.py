@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BAND_FRACTIONS = (0.10, 0.25, 0.75, 0.90)
@@ -145,3 +145,28 @@ def weekly_zip_ranks(filled: DataFrame) -> DataFrame:
         F.rank().over(per_week).cast("int").alias("rank"),
         F.percent_rank().over(per_week).alias("percent_rank"),
     )
+
+
+def outbreak_episodes(filled: DataFrame, last_week: Column, threshold: float) -> DataFrame:
+    """Longest runs of consecutive weeks in which a ZIP's rate is above ``threshold``.
+
+    ``zip, start_week, end_week, weeks, peak_week, peak_per_100k, ongoing``; the
+    peak is the earliest of equally high weeks, and an episode is ongoing if it
+    reaches ``last_week``.  The weeks of a run all have the same distance to the
+    week that their number among the ZIP's high weeks points to.  A window holds
+    one ZIP's weeks.
+    """
+    numbered = F.row_number().over(Window.partitionBy("zip").orderBy("week"))
+    high = filled.where(F.col("cases_per_100k") > threshold)
+    runs = high.withColumn("run", F.date_sub("week", 7 * numbered)).groupBy("zip", "run")
+    peak = F.max_by("week", F.struct("cases_per_100k", -F.unix_date("week")))
+    return runs.agg(
+        F.min("week").alias("start_week"),
+        F.max("week").alias("end_week"),
+        F.count("*").alias("weeks"),
+        peak.alias("peak_week"),
+        F.max("cases_per_100k").alias("peak_per_100k"),
+    ).select(
+        "zip", "start_week", "end_week", "weeks", "peak_week", "peak_per_100k",
+        (F.col("end_week") == last_week).alias("ongoing"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areatrends.operators import captures as ops
+from areatrends.session import staged
 from areatrends.sources import tables
 
 
@@ -90,6 +91,12 @@ def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def archive_site_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archive holds per site and month; its summaries also serve longer periods."""
+    summaries = staged(ops.site_summaries(tables.archive_captures(spark, tables_dir)), "site-summaries")
+    return ops.site_profile(summaries, "month")
+
+
 # Reference SQL (DuckDB) over the input tables, with the jobs' default parameters.
 
 CAPTURE_IDS_SQL = """

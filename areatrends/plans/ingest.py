@@ -19,7 +19,7 @@ the shared checkpoint folder, so input tables are never written; pass a
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from areatrends.operators.reports import DEFAULT_REJECT_WIDTHS
 from areatrends.plans.captures import CAPTURE_IDS_SQL, REPORT_URL_FETCH_LIST_SQL, resolve_source
 from areatrends.plans.reports import PARSE_CTES
 from areatrends.plans.staging import StagedReports, stage_reports
-from areatrends.session import new_work_dir
+from areatrends.session import new_work_dir, staged
 from areatrends.sources import counts as store
 from areatrends.sources import tables
 from areatrends.sources.counts import CountsTable
@@ -88,10 +88,13 @@ def _append_accepted(
     stored: DataFrame,
     table: CountsTable,
     staging: str,
+    before_append: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Append what loads next to ``stored``, by way of ``staging``; the caller holds the lock."""
     ingest_ops.accepted_rows(valid, rows, stored).write.parquet(staging)
     appended = spark.read.parquet(staging).select("capture_id", "source_url", "date", "zip", "cases")
+    if before_append is not None:
+        before_append(appended)
     table.append(appended)
     return appended
 
@@ -103,6 +106,7 @@ def ingest(
     rejects_path: str | None = None,
     widths: Sequence[int] = DEFAULT_REJECT_WIDTHS,
     winners_path: str | None = None,
+    before_append: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Validate ``lines`` as whole reports and append the accepted rows to ``table``.
 
@@ -110,6 +114,7 @@ def ingest(
     job that gets its reports in several batches names a ``winners_path``: the
     first valid report of a publisher and date then holds that date for all
     later batches, as it does for the later reports of one batch.
+    ``before_append`` is called with the accepted rows before the table gains them.
     """
     staged = stage_reports(spark, lines, widths)
     with table.writer():
@@ -117,7 +122,7 @@ def ingest(
         if winners_path is not None:
             valid = _hold_dates(spark, valid, winners_path)
         staging = new_work_dir(spark, "append-staging")
-        appended = _append_accepted(spark, valid, staged.rows, table.read(spark), table, staging)
+        appended = _append_accepted(spark, valid, staged.rows, table.read(spark), table, staging, before_append)
     if rejects_path is not None:
         _append_new_rejects(spark, staged.rejects(), rejects_path)
     return appended
@@ -136,7 +141,7 @@ def working_table(spark: SparkSession, tables_dir: str, seed: bool = True) -> Co
     return table
 
 
-def _rejects_path(table: CountsTable) -> str:
+def rejects_path_of(table: CountsTable) -> str:
     return table.path.rstrip("/") + "_rejects"
 
 
@@ -145,7 +150,7 @@ def ingest_reports(
 ) -> DataFrame:
     """Ingest all landed reports; returns the appended ``date, zip, cases``."""
     table = table or working_table(spark, tables_dir)
-    appended = ingest(spark, tables.report_lines(spark, tables_dir), table, _rejects_path(table))
+    appended = ingest(spark, tables.report_lines(spark, tables_dir), table, rejects_path_of(table))
     return appended.select("date", "zip", "cases")
 
 
@@ -154,7 +159,7 @@ def atomic_append(
 ) -> DataFrame:
     """Ingest all landed reports; returns the whole table afterwards."""
     table = table or working_table(spark, tables_dir)
-    ingest(spark, tables.report_lines(spark, tables_dir), table, _rejects_path(table))
+    ingest(spark, tables.report_lines(spark, tables_dir), table, rejects_path_of(table))
     return table.read(spark)
 
 
@@ -194,7 +199,7 @@ def backfill_ingest(
     lines = tables.report_lines(spark, tables_dir).where(
         capture_day(F.col("capture_id")) <= F.lit(cutoff)
     )
-    ingest(spark, lines, table, _rejects_path(table))
+    ingest(spark, lines, table, rejects_path_of(table))
     store.export_seed_csv(
         table.read(spark), export_path or new_work_dir(spark, "seed") + "/seed"
     )
@@ -294,7 +299,7 @@ def daily_ingest_run(
     listed = tables.report_lines(spark, tables_dir).join(
         spark.read.parquet(fetch_path), "capture_id", "left_semi"
     )
-    appended = ingest(spark, listed, table, _rejects_path(table))
+    appended = ingest(spark, listed, table, rejects_path_of(table))
     return appended.select("date", "zip", "cases")
 
 
@@ -351,7 +356,7 @@ def catch_up_ingest(
             stored = before.unionByName(store.read_counts(spark, work))
         if runs:
             table.append(store.read_counts(spark, work))
-            _append_new_rejects(spark, staged.listed_ids(sorted(fetched)).rejects(), _rejects_path(table))
+            _append_new_rejects(spark, staged.listed_ids(sorted(fetched)).rejects(), rejects_path_of(table))
     if not runs:
         return spark.createDataFrame([], schemas.COUNTS)
     return store.read_counts(spark, work)
@@ -391,6 +396,26 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_ops.correction_audit(staged.valid_reports(), staged.rows, stored)
 
 
+def regional_conflicts(spark: SparkSession, tables_dir: str, table: CountsTable | None = None) -> DataFrame:
+    """Load the reports of publishers whose areas overlap, and show what is lost between them.
+
+    The reports are loaded into ``table`` (a new one by default) by the rules of
+    ``ingest_reports``, as if it were empty; what it already holds is not appended
+    again.  Returns one row per report that another publisher's report kept out.
+    """
+    table = table or working_table(spark, tables_dir, seed=False)
+    reports = stage_reports(spark, tables.read_table(spark, tables_dir, "regional_reports"))
+    winners = ingest_ops.first_report_per_date(reports.valid_reports()).select("capture_id")
+    candidates = staged(reports.rows.join(winners, "capture_id", "left_semi"), "candidates")
+    loaded = staged(ingest_ops.drop_conflicts(candidates), "loaded")
+    with table.writer():
+        blocked = ingest_ops.blocked_by_stored(loaded, table.read(spark))
+        new = staged(loaded.join(blocked, "capture_id", "left_anti"), "append-staging")
+        table.append(new)
+        _append_new_rejects(spark, reports.rejects(), rejects_path_of(table))
+    return ingest_ops.report_conflicts(candidates, loaded)
+
+
 def first_daily_run(
     spark: SparkSession,
     tables_dir: str,

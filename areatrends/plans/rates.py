@@ -106,6 +106,12 @@ def community_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.community_weekly_rates(rates(spark, tables_dir), population(spark, tables_dir), features)
 
 
+def population_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residents in 2019 by community, age group and sex, with all subtotals."""
+    features = normalize_boundaries(tables.zip_boundaries(spark, tables_dir))
+    return ops.population_subtotals(population_for_year(spark, tables_dir), features)
+
+
 # Reference SQL (DuckDB).  The shared CTEs follow the job defaults: 2019
 # population, PO-box ZIPs 92092 and 92168.
 
@@ -214,3 +220,20 @@ SELECT community, week, count(*) AS zips, sum(cases) AS cases, any_value(r.popul
        sum(cases) / (any_value(r.population) / CAST(100000 AS DOUBLE)) AS cases_per_100k
 FROM members JOIN rates USING (zip) JOIN residents r USING (community)
 GROUP BY community, week"""
+
+
+POPULATION_SUBTOTALS_SQL = """
+WITH named AS (
+  SELECT DISTINCT try_cast(regexp_extract(trim(zip), '^([0-9]+)(\\.0+)?$', 1) AS INTEGER) AS zip,
+         lower(trim(community)) AS community
+  FROM zip_boundaries WHERE trim(community) <> ''
+),
+estimates AS (SELECT zip, age_group, sex, population FROM population_estimates WHERE year = 2019)
+SELECT community, age_group, sex, FALSE AS all_communities, grouping(age_group) = 1 AS all_ages,
+       grouping(sex) = 1 AS all_sexes, count(DISTINCT zip) AS zips, CAST(sum(population) AS BIGINT) AS population
+FROM estimates LEFT JOIN named USING (zip)
+GROUP BY GROUPING SETS ((community, age_group, sex), (community, age_group), (community, sex), (community))
+UNION ALL
+SELECT NULL, age_group, sex, TRUE, grouping(age_group) = 1, grouping(sex) = 1,
+       count(DISTINCT zip), CAST(sum(population) AS BIGINT)
+FROM estimates GROUP BY GROUPING SETS ((age_group, sex), (age_group), (sex), ())"""

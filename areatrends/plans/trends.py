@@ -46,6 +46,13 @@ def weekly_zip_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.weekly_zip_ranks(ops.weekly_gap_fill(rates(spark, tables_dir)))
 
 
+def outbreak_episodes(spark: SparkSession, tables_dir: str, threshold: float = 100.0) -> DataFrame:
+    """Runs of weeks in which a ZIP has more than ``threshold`` new cases per 100,000 residents."""
+    cleaned = rates(spark, tables_dir)
+    last_week = cleaned.agg(F.max("week")).scalar()
+    return ops.outbreak_episodes(ops.weekly_gap_fill(cleaned), last_week, threshold)
+
+
 def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back."""
     path = new_work_dir(spark, purpose)
@@ -165,3 +172,17 @@ SELECT week, zip, cases_per_100k,
        CAST(rank() OVER (PARTITION BY week ORDER BY cases_per_100k DESC) AS INTEGER) AS rank,
        percent_rank() OVER (PARTITION BY week ORDER BY cases_per_100k DESC) AS percent_rank
 FROM filled WHERE cases_per_100k IS NOT NULL"""
+
+
+WEEKS_ABOVE_100_SQL = f"""WITH {TREND_CTES},
+marked AS (
+  SELECT *, cases_per_100k IS NOT NULL AND cases_per_100k > 100 AS high FROM filled
+),
+grouped AS (
+  SELECT *, count(*) FILTER (NOT high) OVER (PARTITION BY zip ORDER BY week) AS breaks FROM marked
+)
+SELECT zip, min(week) AS start_week, max(week) AS end_week, count(*) AS weeks,
+       first(week ORDER BY cases_per_100k DESC, week) AS peak_week,
+       max(cases_per_100k) AS peak_per_100k,
+       max(week) = (SELECT max(week) FROM filled) AS ongoing
+FROM grouped WHERE high GROUP BY zip, breaks"""

@@ -54,6 +54,19 @@ ZIP_BOUNDARIES = StructType([
     StructField("geometry", StringType()),
 ])
 
+# Area shapes that tile the plane, one row per ZIP.
+AREA_OUTLINES = StructType([
+    StructField("zip", LongType()),
+    StructField("geometry", StringType()),
+])
+
+# Text of captured web pages.
+SITE_PAGES = StructType([
+    StructField("url", StringType()),
+    StructField("site", StringType()),
+    StructField("text", StringType()),
+])
+
 # Invalid reports and the first check each one failed.
 REJECTS = StructType([
     StructField("capture_id", StringType()),
@@ -67,4 +80,7 @@ TABLES = {
     "report_lines": REPORT_LINES,
     "population_estimates": POPULATION_ESTIMATES,
     "zip_boundaries": ZIP_BOUNDARIES,
+    "area_outlines": AREA_OUTLINES,
+    "regional_reports": REPORT_LINES,
+    "site_pages": SITE_PAGES,
 }

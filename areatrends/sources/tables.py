@@ -37,3 +37,7 @@ def population_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zip_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "zip_boundaries")
+
+
+def area_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "area_outlines")

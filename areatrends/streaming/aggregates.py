@@ -68,7 +68,8 @@ def latest_versions(spark: SparkSession, output_dir: str, keys: Sequence[str]) -
     return _newest_rows(batches, whole, last, keys)
 
 
-def _run(query_df: DataFrame, output_dir: str, checkpoint_dir: str, keys: Sequence[str]) -> None:
+def drain(query_df: DataFrame, output_dir: str, checkpoint_dir: str, keys: Sequence[str]) -> None:
+    """Run an aggregate over everything that has arrived, from where its checkpoint stopped."""
     query = (
         query_df.writeStream.outputMode("update")
         .foreachBatch(_versioned_sink(output_dir, keys))
@@ -100,7 +101,7 @@ def streaming_weekly_cases(
 ) -> DataFrame:
     """Drain the count files now in ``source_dir`` and return the current weekly cases."""
     stream = weekly_cases_stream(counts_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream, output_dir, checkpoint_dir, ["week", "zip"])
+    drain(stream, output_dir, checkpoint_dir, ["week", "zip"])
     return latest_versions(spark, output_dir, ["week", "zip"])
 
 
@@ -113,5 +114,5 @@ def streaming_daily_totals(
 ) -> DataFrame:
     """Drain the count files now in ``source_dir`` and return the current daily totals."""
     stream = daily_totals_stream(counts_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream, output_dir, checkpoint_dir, ["date"])
+    drain(stream, output_dir, checkpoint_dir, ["date"])
     return latest_versions(spark, output_dir, ["date"])

@@ -9,9 +9,13 @@ import os
 import duckdb
 import pytest
 
-from areatrends.plans import captures, ingest, maps, nightly, rates, reports, series, trends
+from areatrends.plans import captures, history, ingest, maps, nightly, pages, rates, refresh, reports, series, trends
+from areatrends.streaming import alerts
 
-TABLES = ("archive_captures", "report_lines", "case_counts", "population_estimates", "zip_boundaries")
+TABLES = (
+    "archive_captures", "report_lines", "case_counts", "population_estimates", "zip_boundaries", "regional_reports",
+    "site_pages",
+)
 
 CASES = {
     "capture_timestamps": (captures.capture_timestamps, captures.CAPTURE_IDS_SQL),
@@ -88,6 +92,13 @@ CASES = {
     "community_weekly_rates": (rates.community_weekly_rates, rates.COMMUNITY_WEEKLY_RATES_SQL),
     "refetch_list": (captures.refetch_list, captures.REPORTS_NEVER_LANDED_SQL),
     "correction_audit": (ingest.correction_audit, ingest.CORRECTED_COUNTS_SQL),
+    "counts_as_of": (history.counts_as_of, history.COUNTS_HISTORY_SQL),
+    "outbreak_episodes": (trends.outbreak_episodes, trends.WEEKS_ABOVE_100_SQL),
+    "weekly_rates_refresh": (refresh.weekly_rates_refresh, refresh.AFFECTED_WEEKS_SQL),
+    "population_subtotals": (rates.population_subtotals, rates.POPULATION_SUBTOTALS_SQL),
+    "silent_publisher_alarms": (alerts.silent_publisher_alarms, alerts.SILENCES_SQL),
+    "unlanded_capture_alerts": (alerts.unlanded_capture_alerts, alerts.NEVER_LANDED_IN_TIME_SQL),
+    "site_boilerplate_report": (pages.site_boilerplate_report, pages.LINES_ON_MOST_PAGES_SQL),
     "nightly_refresh": (nightly.nightly_refresh, nightly.TREND_AFTER_INGEST_SQL),
 }
 
