@@ -138,12 +138,26 @@ def _matrix(values: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
+def _fewest_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without repeated ids and without copies that can't be among the ``k`` nearest.
+
+    Of equal vectors the smaller ids win, and one may be the query's own, so
+    ``k + 1`` of them are enough.
+    """
+    ids, own = np.unique(ids, return_index=True)
+    vectors = np.ascontiguousarray(vectors[own])
+    rows = vectors.view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+    same = np.unique(rows, return_inverse=True)[1]
+    order = np.argsort(same, kind="stable")
+    place = np.empty(len(ids), np.int64)
+    place[order] = np.arange(len(ids)) - np.searchsorted(same[order], same[order])
+    return ids[place <= k], vectors[place <= k]
+
+
 def best_matches(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, ids and cosines of each query's ``k`` nearest vectors with another id."""
-    ids, own = np.unique(ids, return_index=True)
-    vectors = vectors[own]
     near = _units(queries) @ _units(vectors).T
     near[query_ids[:, None] == ids] = -np.inf
     limit = np.partition(near, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
@@ -158,6 +172,11 @@ def best_matches(
     return query_ids[q[rank < k]], ids[v[rank < k]], scores[rank < k]
 
 
+def _numbers(by_part: dict[int, int], n_parts: int) -> Column:
+    """One number per part as an array column; 0 for parts that aren't named."""
+    return F.array(*(F.lit(by_part.get(p, 0)) for p in range(n_parts)))
+
+
 def usable_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that can be compared."""
     rows = table.select(table[vec_id].cast("long").alias("vec_id"), table[vector].alias("vector"))
@@ -199,9 +218,16 @@ def nearest_neighbours(
     routed = staged(rows.withColumn("parts", F.arrow_udf(route, "array<int>")("vector")), "routed")
     part = F.get("parts", F.lit(0))
     sizes = {r[0]: r[1] for r in routed.groupBy(part).count().collect()}  # one row per part
-    blocks = F.array(*(F.lit(-(-sizes.get(p, 0) // BLOCK_ROWS)) for p in range(n_parts)))
-    queries = routed.where(is_query)
-    n_chunks = -(-queries.count() // QUERY_BLOCK) or 1
+    blocks = _numbers({p: -(-n // BLOCK_ROWS) for p, n in sizes.items()}, n_parts)
+    # A query whose parts hold too few vectors searches all parts.
+    reached = F.aggregate("parts", F.lit(0), lambda n, p: n + F.get(_numbers(sizes, n_parts), p))
+    everywhere = F.array(*(F.lit(p) for p in sorted(sizes)))
+    queries = routed.where(is_query).select(
+        "vec_id", "vector", F.explode(F.when(reached > k, F.col("parts")).otherwise(everywhere)).alias("part")
+    )
+    # A part's vectors are copied once per block of the queries that search it.
+    asking = {r[0]: r[1] for r in queries.groupBy("part").count().collect()}  # one row per part
+    chunks = _numbers({p: -(-n // QUERY_BLOCK) for p, n in asking.items()}, n_parts)
 
     def among(n: Column) -> Column:
         return F.pmod(F.xxhash64("vec_id"), n).cast("int")
@@ -210,18 +236,16 @@ def nearest_neighbours(
         return F.explode(F.filter(F.sequence(F.lit(0), n), lambda i: i < n))
 
     index = routed.select("vec_id", "vector", part.alias("part")).select(
-        "*", among(F.get(blocks, F.col("part"))).alias("block"), all_of(F.lit(n_chunks)).alias("chunk")
+        "*", among(F.get(blocks, F.col("part"))).alias("block"), all_of(F.get(chunks, F.col("part"))).alias("chunk")
     )
-    asked = (
-        queries.select("vec_id", "vector", F.explode("parts").alias("part"))
-        .select("*", all_of(F.get(blocks, F.col("part"))).alias("block"))
-        .withColumn("chunk", among(F.lit(n_chunks)))
+    asked = queries.select(
+        "*", all_of(F.get(blocks, F.col("part"))).alias("block"), among(F.get(chunks, F.col("part"))).alias("chunk")
     )
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if len(asked) and len(block):
-            ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+            ids, vectors = _fewest_copies(block["vec_id"].to_numpy(), _matrix(block["vector"]), k)
             query_ids, own = np.unique(asked["vec_id"].to_numpy(), return_index=True)
             wanted = _matrix(asked["vector"])[own]
             steps = [slice(i, i + 512) for i in range(0, len(query_ids), 512)]

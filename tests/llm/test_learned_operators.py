@@ -125,3 +125,25 @@ def test_neighbours_of_few_or_no_vectors(spark):
     rows = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in rows] == [(0, 1, 1)]
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_equal_vectors_need_one_score_each(spark):
+    ids = np.arange(3000)
+    kinds = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
+    kept, vectors = neighbours._fewest_copies(ids[::-1], kinds[ids[::-1] % 3], 5)
+    assert sorted(kept) == list(range(18)) and (vectors == kinds[kept % 3]).all()
+    rows = [(int(i), kinds[i % 3].tolist()) for i in ids] + [(7, kinds[1].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    expected = [(int(q), int(v)) for q in ids[::50] for v in [i for i in ids[:30] if i % 3 == q % 3 and i != q][:5]]
+    assert [(r.query_id, r.vec_id) for r in found] == expected
+
+
+def test_queries_search_on_until_they_have_enough(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_PART", 2)
+    monkeypatch.setattr(neighbours, "SAMPLE_RECALL", 0.0)
+    rng = np.random.default_rng(0)
+    rows = [(i, rng.normal(size=3).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert len(found) == 40 and all(r["count"] == 5 for r in found)
