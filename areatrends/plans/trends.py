@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areatrends.operators import curves
 from areatrends.operators import rates as rate_ops
 from areatrends.operators import series
 from areatrends.operators import trends as ops
@@ -53,6 +54,11 @@ def outbreak_episodes(spark: SparkSession, tables_dir: str, threshold: float = 1
     return ops.outbreak_episodes(ops.weekly_gap_fill(cleaned), last_week, threshold)
 
 
+def similar_curves(spark: SparkSession, tables_dir: str, matches: int = 5) -> DataFrame:
+    """For each ZIP the others whose weekly new cases rise and fall most like its own."""
+    return curves.similar_curves(weekly(spark, tables_dir), matches)
+
+
 def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back."""
     path = new_work_dir(spark, purpose)
@@ -186,3 +192,26 @@ SELECT zip, min(week) AS start_week, max(week) AS end_week, count(*) AS weeks,
        max(cases_per_100k) AS peak_per_100k,
        max(week) = (SELECT max(week) FROM filled) AS ongoing
 FROM grouped WHERE high GROUP BY zip, breaks"""
+
+CLOSEST_FIVE_CURVES_SQL = """WITH weekly AS (
+  SELECT CAST(date_trunc('week', date) AS DATE) AS week, zip, max(cases) - min(cases) AS cases
+  FROM case_counts GROUP BY ALL
+),
+weeks AS (
+  SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM weekly
+),
+curves AS (
+  SELECT z.zip, w.week, coalesce(c.cases, 0) AS cases
+  FROM (SELECT DISTINCT zip FROM weekly) z CROSS JOIN weeks w
+  LEFT JOIN weekly c ON c.zip = z.zip AND c.week = w.week
+),
+shaped AS (
+  SELECT * FROM curves WHERE zip IN (SELECT zip FROM curves GROUP BY zip HAVING min(cases) < max(cases))
+),
+pairs AS (
+  SELECT a.zip, b.zip AS match_zip, round(corr(a.cases, b.cases), 12) AS correlation
+  FROM shaped a JOIN shaped b ON a.week = b.week AND a.zip <> b.zip GROUP BY ALL
+)
+SELECT zip, CAST(row_number() OVER closest AS INTEGER) AS rank, match_zip, correlation
+FROM pairs WINDOW closest AS (PARTITION BY zip ORDER BY correlation DESC, match_zip)
+QUALIFY rank <= 5"""

@@ -94,6 +94,7 @@ CASES = {
     "correction_audit": (ingest.correction_audit, ingest.CORRECTED_COUNTS_SQL),
     "counts_as_of": (history.counts_as_of, history.COUNTS_HISTORY_SQL),
     "outbreak_episodes": (trends.outbreak_episodes, trends.WEEKS_ABOVE_100_SQL),
+    "similar_curves": (trends.similar_curves, trends.CLOSEST_FIVE_CURVES_SQL),
     "weekly_rates_refresh": (refresh.weekly_rates_refresh, refresh.AFFECTED_WEEKS_SQL),
     "population_subtotals": (rates.population_subtotals, rates.POPULATION_SUBTOTALS_SQL),
     "silent_publisher_alarms": (alerts.silent_publisher_alarms, alerts.SILENCES_SQL),
