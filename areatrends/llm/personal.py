@@ -8,13 +8,14 @@ dropped.
 The tagger (``tagger``) adds what people write more freely: national phone
 numbers, personal id numbers, and e-mail addresses spelled out to avoid
 robots.  It is trained when first needed, on labelled spans that
-``labelled_windows`` makes up.  All of these hold two digits in a row or the
-word "dot", so only the surroundings of such places are read, wherever in the
-text they are.  Windows overlap by half, so every number lies whole in one.  A
-spelled-out address can be longer than a window: the tagger says that there is
-one, and its wording in the whole text says where it starts and ends.  Findings
-are pooled per text, those found twice count double, and the best set of spans
-that don't overlap is kept.
+``labelled_windows`` makes up.  What it finds counts only if it has the shape of
+its kind.  All shapes hold three digits in a row or "dot", so windows that touch
+neither, nor a spelled-out address, can't add anything and aren't read; the
+result is that of reading them all.  Windows overlap by half, so every number
+lies whole in one.  A spelled-out address can be longer than a window: the
+tagger says that there is one, and its wording in the whole text says where it
+starts and ends.  Findings are pooled per text, those found twice count double,
+and the best set of spans that don't overlap is kept.
 
 Defined results: a null or empty text has no spans; offsets count code points,
 and the end is exclusive; repeated rows have equal spans.
@@ -48,7 +49,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-EVIDENCE = re.compile(r"[0-9]{2}|\bdot\b", re.IGNORECASE | re.ASCII)
+# Every shape below holds one of these.
+EVIDENCE = re.compile("[0-9]{3,}|dot", re.IGNORECASE)
 # What a tagged span must look like to count.
 SHAPES = {
     "local_phone": re.compile(r"\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-][0-9]{4}"),
@@ -171,15 +173,22 @@ def trained_tagger() -> Tagger:
 
 
 def _windows(text: str) -> Iterator[int]:
-    """Starts of half-overlapping windows that cover the surroundings of all evidence."""
+    """Starts of the half-overlapping windows that touch evidence or a spelled-out address."""
+    places = [m.span() for m in EVIDENCE.finditer(text)]
+    if any(text[start] in "dD" for start, _ in places):
+        places = sorted(places + _addresses(text))
     covered = 0
-    for m in EVIDENCE.finditer(text):
-        first = max(covered, (m.start() - WINDOW // 2) // (WINDOW // 2), 0)
-        last = m.end() // (WINDOW // 2)
+    for start, end in places:
+        first = max(covered, (start - WINDOW // 2) // (WINDOW // 2), 0)
+        last = (end - 1) // (WINDOW // 2)
         yield from (i * (WINDOW // 2) for i in range(first, last + 1))
         covered = max(covered, last + 1)
 
 
+def _addresses(text: str) -> list[tuple[int, int]]:
+    return [m.span() for m in WRITTEN_EMAIL.finditer(text)]
+
+
 def _spans(tags: list[int], lead: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """``(kind, start, end, score)`` of the tagged spans of one window.
 
@@ -242,7 +251,7 @@ def tagged_spans(texts: list[str], model: Tagger) -> list[list[tuple[str, int, i
                 name, span = TAGGED_KINDS[kind], (at + start, at + end)
                 if name == "written_email":
                     if i not in addresses:
-                        addresses[i] = [m.span() for m in WRITTEN_EMAIL.finditer(texts[i])]
+                        addresses[i] = _addresses(texts[i])
                     if whole := _whole_address(addresses[i], *span, at):
                         found[i][*whole, name] += score
                         continue

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,24 @@ def test_spelled_out_addresses_are_found_whole_at_every_offset(address):
     assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found)] == [[address]] * 64
 
 
+def test_skipped_windows_add_nothing(monkeypatch, sf001):
+    table = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].drop_null()
+    texts = table.slice(0, 60).to_pylist()
+    # Personal data made up for the test, between the words of ordinary texts.
+    private = ("555-012-3456", "078 05 1120", "jo.van.der.berg.smith [at] some-very-long-host-name.example [dot] mail [dot] org")
+    rng = random.Random(4)
+    for i, text in enumerate(texts):
+        words = text.split(" ")
+        for value in (*private, "anecdote", "at", "12"):
+            words.insert(rng.randrange(len(words) + 1), value)
+        texts[i] = " ".join(words)
+    model = personal.trained_tagger()
+    found = personal.tagged_spans(texts, model)
+    assert sum(map(len, found)) > 2 * len(texts)
+    monkeypatch.setattr(personal, "_windows", lambda text: range(0, len(text), tagger.WINDOW // 2))
+    assert found == personal.tagged_spans(texts, model)
+
+
 def test_best_disjoint_takes_the_greatest_total():
     spans = {(0, 5, "a"): 3.0, (4, 9, "b"): 4.0, (9, 12, "c"): 1.0, (5, 9, "d"): 2.0}
     assert personal.best_disjoint(spans) == [("a", 0, 5), ("d", 5, 9), ("c", 9, 12)]
