@@ -5,18 +5,25 @@ them under the folder that the session names in ``spark.checkpoint.dir``,
 which on a cluster is shared storage that survives the loss of an executor.
 Only a local-mode session without that setting falls back to a fresh local
 folder, because there the driver's disk is the only disk.
+
+Results are read from these folders lazily, so jobs leave them in place.  Write
+a result inside ``temporary_work`` to have them deleted afterwards.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 _local_fallback: dict[str, str] = {}
+# The work folders made inside each open ``temporary_work`` block.
+_temporary: list[list[str]] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +47,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     Nothing is created; the first writer to the path creates it.
     """
     root = checkpoint_root(spark)
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    for made in _temporary:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that jobs made inside the block when it ends, also by an error.
+
+    Write or collect results inside the block: DataFrames that jobs returned
+    there can't be read afterwards.  Only folders with names made up by
+    ``new_work_dir`` in the block are deleted.
+    """
+    made: list[str] = []
+    _temporary.append(made)
+    try:
+        yield
+    finally:
+        _temporary[:] = [other for other in _temporary if other is not made]
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
