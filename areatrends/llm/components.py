@@ -45,5 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
         ).first()
         if state == seen:
-            return links.toDF("node", "component")
+            members = links.toDF("node", "component")
+            smallest = members.select(F.col("component").alias("node"), "component").distinct()
+            return members.unionByName(smallest)
         seen = state

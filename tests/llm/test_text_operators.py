@@ -104,6 +104,16 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, corpus):
     assert sorted(r[0] for r in kept) == sorted(set(expected))
 
 
+def test_a_component_has_its_smallest_id_whatever_the_order_of_fingerprints(spark):
+    texts = [" ".join(f"w{i}" for i in range(500)), " ".join(f"w{i}" for i in range(501))]
+    prints = [plain_fingerprint(t) for t in texts]
+    assert prints[0] != prints[1] and plain_components(prints) == [0, 0]
+    for ordered in (texts, texts[::-1]):
+        rows = simhash.near_duplicates(frame(spark, ordered)).collect()
+        assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(0, 0), (1, 0)]
+        assert [r[0] for r in simhash.drop_near_duplicates(frame(spark, ordered)).select("doc_id").collect()] == [0]
+
+
 @pytest.mark.parametrize("crowded", [0, 3, 256])
 def test_crowded_halves_give_the_same_components(spark, crowded):
     rng = random.Random(1)
