@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from areatrends.llm import credentials, lines, mixing, packing, personal, quality, repeats, simhash, tokens
+from areatrends.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -114,6 +115,12 @@ def test_a_component_has_its_smallest_id_whatever_the_order_of_fingerprints(spar
         assert [r[0] for r in simhash.drop_near_duplicates(frame(spark, ordered)).select("doc_id").collect()] == [0]
 
 
+def test_components_name_every_linked_node_once(spark):
+    links = spark.createDataFrame([(3, 2), (2, 5), (7, 9), (9, 7), (4, 4)], "a long, b long")
+    rows = connected_components(links).collect()
+    assert sorted(map(tuple, rows)) == [(2, 2), (3, 2), (5, 2), (7, 7), (9, 7)]
+
+
 @pytest.mark.parametrize("crowded", [0, 3, 256])
 def test_crowded_halves_give_the_same_components(spark, crowded):
     rng = random.Random(1)
