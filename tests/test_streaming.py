@@ -10,6 +10,7 @@ from helpers import as_set, counts_df, lines_df
 from pyspark.sql import functions as F
 
 from areatrends.operators import series
+from areatrends.operators.reports import ReportParse, parse_whole_reports
 from areatrends.plans import ingest
 from areatrends.session import new_work_dir
 from areatrends.sources.counts import CountsTable, read_counts
@@ -153,3 +154,51 @@ def test_publishers_that_share_a_landing_folder_load_like_one_batch(spark, scrat
     got = as_set(streamed.read(spark), "date", "zip", "cases")
     assert got == as_set(batch.read(spark), "date", "zip", "cases")
     assert {cases for _, _, cases in got} == {1.0, 2.0, 5.0, 6.0}
+
+
+def test_whole_reports_parse_like_their_lines(spark):
+    # Report texts and capture ids are made up for the test.
+    day = HEADER.format(d="6/1/2020")
+    rate = '0,Zip Code,Case Count,"Rate per 100,000*",Zip Code,Case Count'
+    reports = {
+        "rates": (day, ["note", rate, '1,92101,"1,234",9.5,92102,7', "2,92103,5,1.0,Total,12", "3,92104.0,6"]),
+        "fallback": (day, ["Zip Code,Count", "92101,3", "Unknown,4"]),
+        "both": (day, ["Zip Code,Count", "92101,3", "Zip Code,Case Count", "92102,4"]),
+        "seven": (day, ["0,Zip Code,Case Count,a,b,c,d", "1,92101,2,,,,"]),
+        "one cell": (day, ["Case Count", "92101,2"]),
+        "no header": (day, ["1,92101,2"]),
+        "no date": ("first page", ["Zip Code,Count", "92101,3"]),
+        "bad date": (HEADER.format(d="2/30/2020"), ["Zip Code,Count", "92101,3"]),
+        "empty": (day, ["Zip Code,Count", "Total,3"]),
+        "nothing below": (day, ["92101,3", "Zip Code,Count"]),
+        "bad value": (day, ["Zip Code,Count", "92101,3\r", "92101,4"]),
+        "short": (day, ["Zip Code,Count", "92101"]),
+        "twice": (day, ["Zip Code,Count", "92101,3", "92101,3"]),
+    }
+    parse = ReportParse(lines_df(spark, reports))
+    rows = [(capture, "url", header, lines) for capture, (header, lines) in reports.items()]
+    whole = parse_whole_reports(
+        spark.createDataFrame(rows, "capture_id string, source_url string, header_text string, lines array<string>")
+    )
+    verdict = ("capture_id", "report_date", "reason")
+    assert as_set(whole, *verdict) == as_set(parse.reports(), *verdict)
+    valid = whole.where("reason is null").select("capture_id", "report_date", F.inline("counts"))
+    expected = [tuple(r) for r in parse.valid_rows().select("capture_id", "date", "zip", "cases").collect()]
+    assert sorted(map(tuple, valid.collect())) == sorted(expected)
+    assert {r[0] for r in expected} == {"rates", "fallback", "both"}
+
+
+def test_a_batch_of_reports_takes_few_jobs(spark, scratch):
+    # Report texts and capture ids are made up for the test.
+    landing = os.path.join(scratch, "landing")
+    for i in range(1, 5):
+        text = (HEADER.format(d=f"6/{i}/2020"), [x.format(a=i, b="nan" if i == 4 else 2) for x in GOOD])
+        _land(landing, f"2020060{i + 1}010000", *text, stamp=1_600_000_000 + i)
+    table = CountsTable(os.path.join(scratch, "case_counts"))
+    table.create(spark)
+    query = streaming_ingest.incremental_ingest(
+        spark, landing, "https://health.example/cases.pdf", table, os.path.join(scratch, "ck"), max_files_per_trigger=1
+    )
+    assert table.read(spark).count() == 6
+    assert [r["reason"] for r in spark.read.parquet(table.path + "_rejects").collect()] == ["bad_value"]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 4 * 15
